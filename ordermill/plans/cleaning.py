@@ -194,3 +194,33 @@ def approx_distinct_customers_monthly(spark: SparkSession, tables_dir: str) -> D
     from ordermill.operators.analytics import approx_distinct_customers_monthly as approx
 
     return approx(C.clean_orders(exports(spark, tables_dir)))
+
+
+# Reference SQL (DuckDB dialect) over the stored export, registered as a view under its
+# name; the tests compare each job above with the statement of the same name.
+
+_TOKENS = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '<NA>', '#N/A')"
+
+EXPECTED_TOTALS_SQL = f"""
+SELECT export_line, CASE WHEN order_id IN {_TOKENS} THEN NULL ELSE order_id END AS order_id,
+       round_even((order_price * (1 - coupon_discount / 100) + delivery_charges) * 100, 0) / 100 AS expected_total
+FROM order_exports
+"""
+
+TOTAL_DEVIATION_SQL = f"""
+WITH e AS ({EXPECTED_TOTALS_SQL}), x AS (SELECT e.*, o.order_total FROM e JOIN order_exports o USING (export_line))
+SELECT export_line, order_id, order_total, expected_total,
+       CASE WHEN expected_total = 0 THEN NULL ELSE abs(order_total - expected_total) / expected_total END AS pct_diff
+FROM x
+"""
+
+FILL_MISSING_REVIEW_SQL = f"""
+SELECT export_line, order_id,
+       CASE WHEN latest_customer_review IS NULL OR latest_customer_review IN {_TOKENS} THEN 'No review'
+            ELSE latest_customer_review END AS latest_customer_review
+FROM order_exports
+"""
+
+PREVIEW_EXPORTS_SQL = """
+SELECT export_line, order_id, date, shopping_cart FROM order_exports ORDER BY export_line LIMIT 10
+"""

@@ -113,3 +113,75 @@ def reexported_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.join(lines, "order_key", "left").select(
         "order_id", "export_rows", "order_key", "stored_total",
         F.coalesce(F.col("_lines"), F.lit(0)).cast("long").alias("stored_lines"))
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, registered as views under their
+# names; the tests compare each job above with the statement of the same name.
+
+def _not_null_sql() -> str:
+    from ordermill.operators.constraints import required_columns
+    from ordermill.schemas import STAR_TABLES
+
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+        f"CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count FROM {t}"
+        for t in STAR_TABLES for c in required_columns(t)
+    )
+
+
+def _unique_sql() -> str:
+    from ordermill.operators.constraints import unique_columns
+    from ordermill.schemas import STAR_TABLES
+
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(COUNT(*) AS BIGINT) AS repeated_values, "
+        f"CAST(COALESCE(SUM(n - 1), 0) AS BIGINT) AS surplus_rows "
+        f"FROM (SELECT {c}, COUNT(*) AS n FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING COUNT(*) > 1)"
+        for t in STAR_TABLES for c in unique_columns(t)
+    )
+
+
+def _foreign_keys_sql() -> str:
+    from ordermill.schemas import FOREIGN_KEYS
+
+    return "\nUNION ALL\n".join(
+        f"SELECT '{child}' AS table_name, '{col}' AS column_name, "
+        f"CAST(COUNT(*) FILTER (WHERE x.{col} IS NOT NULL AND NOT EXISTS "
+        f"(SELECT 1 FROM {parent} p WHERE p.{pcol} = x.{col})) AS BIGINT) AS orphan_rows, "
+        f"CAST(COUNT(*) FILTER (WHERE x.{col} IS NULL) AS BIGINT) AS null_rows FROM {child} x"
+        for child, col, parent, pcol in FOREIGN_KEYS
+    )
+
+
+CHECK_NOT_NULL_SQL = _not_null_sql()
+CHECK_UNIQUE_SQL = _unique_sql()
+CHECK_FOREIGN_KEYS_SQL = _foreign_keys_sql()
+
+PROFILE_SHAPE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count, "
+    f"CAST((SELECT COUNT(*) FROM (DESCRIBE {t})) AS INTEGER) AS column_count FROM {t}"
+    for t in ("order_exports", "dim_customer", "dim_product", "dim_warehouse", "dim_date", "fact_orders",
+              "fact_order_items")
+)
+
+# The export with text that spells "no value" turned into NULL.
+_TOKENS = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '<NA>', '#N/A')"
+_TEXT_COLUMNS = ("order_id", "customer_id", "date", "nearest_warehouse", "shopping_cart", "latest_customer_review",
+                 "channel")
+NORMALIZED_EXPORTS_SQL = "SELECT * REPLACE (" + ", ".join(
+    f"CASE WHEN {c} IN {_TOKENS} THEN NULL ELSE {c} END AS {c}" for c in _TEXT_COLUMNS
+) + ") FROM order_exports"
+
+PROFILE_DUPLICATES_SQL = f"""
+WITH g AS (SELECT * EXCLUDE (export_line, exported_at), COUNT(*) AS n
+           FROM ({NORMALIZED_EXPORTS_SQL}) GROUP BY ALL)
+SELECT CAST(COALESCE(SUM(n - 1), 0) AS BIGINT) AS duplicate_rows,
+       CAST(COUNT(*) FILTER (WHERE n > 1) AS BIGINT) AS duplicate_groups FROM g
+"""
+
+REEXPORTED_ORDERS_SQL = f"""
+WITH e AS (SELECT order_id, COUNT(*) AS export_rows FROM ({NORMALIZED_EXPORTS_SQL}) GROUP BY order_id)
+SELECT e.order_id, CAST(e.export_rows AS BIGINT) AS export_rows, o.order_key, o.order_total AS stored_total,
+       CAST((SELECT COUNT(*) FROM fact_order_items i WHERE i.order_key = o.order_key) AS BIGINT) AS stored_lines
+FROM e JOIN fact_orders o ON e.order_id = o.order_id
+"""
