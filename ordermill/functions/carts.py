@@ -31,11 +31,12 @@ def cart_is_valid(cart: Column) -> Column:
     return F.coalesce(cart.rlike(CART), F.lit(False))
 
 
-def cart_items(cart: Column) -> Column:
-    """The entries of a valid cart, in cart order, as (product_name, quantity) text pairs.
+def cart_entries(cart: Column) -> Column:
+    """The entries found in cart text, in cart order, as (product_name, quantity) text pairs,
+    without checking the whole text first (see cart_items).
 
     The product name loses its quotes and is title-cased; the quantity keeps its text,
-    without outer quotes (``None`` stays the text ``None``). Null for an invalid cart.
+    without outer quotes (``None`` stays the text ``None``).
     """
     names = F.regexp_extract_all(cart, F.lit(CART_ITEM), 1)
     quantities = F.regexp_extract_all(cart, F.lit(CART_ITEM), 2)
@@ -47,4 +48,9 @@ def cart_items(cart: Column) -> Column:
             _strip_quotes(qty).alias("quantity"),
         ),
     )
-    return F.when(cart_is_valid(cart), entries)
+    return entries
+
+
+def cart_items(cart: Column) -> Column:
+    """The entries of a valid cart (see cart_entries); null for an invalid cart."""
+    return F.when(cart_is_valid(cart), cart_entries(cart))

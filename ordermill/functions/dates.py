@@ -2,20 +2,50 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def pattern_shape(fmt: str) -> str:
+    """A regular expression for the text a date-time pattern can parse.
+
+    Runs of pattern letters become digit or letter classes (four-digit years, one- or
+    two-digit numeric fields, three-letter or full month names); quoted text and other
+    characters stand for themselves.
+    """
+    out = []
+    for match in re.finditer(r"'([^']*)'|(([a-zA-Z])\3*)|(.)", fmt):
+        quoted, run, _, other = match.groups()
+        if quoted is not None:
+            out.append(re.escape(quoted))
+        elif run is not None:
+            letter, width = run[0], len(run)
+            if letter == "y":
+                out.append(r"\d{4}")
+            elif letter == "M" and width == 3:
+                out.append("[A-Za-z]{3}")
+            elif letter == "M" and width > 3:
+                out.append("[A-Za-z]+")
+            else:
+                out.append(r"\d{1,2}" if width == 1 else r"\d{%d}" % width)
+        else:
+            out.append(re.escape(other))
+    return "^" + "".join(out) + "$"
+
+
 def parse_mixed_dates(col: Column, formats: Iterable[str]) -> Column:
     """Date-time (without zone) from text whose format varies by row.
 
     Patterns are tried in order and the first that parses the whole text wins; text
-    that matches none gives null. Parsing runs in the session zone and the result is
-    cast to a zone-less date-time, so the wall-clock value is kept as written.
+    that matches none gives null. Each pattern is tried only on text of its shape, since
+    a failed parse is far more expensive than a regular-expression test. Parsing runs in
+    the session zone and the result is cast to a zone-less date-time, so the wall-clock
+    value is kept as written.
     """
-    parsed = [F.try_to_timestamp(col, F.lit(fmt)) for fmt in formats]
+    parsed = [F.when(col.rlike(pattern_shape(fmt)), F.try_to_timestamp(col, F.lit(fmt))) for fmt in formats]
     first = parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
     return first.cast("timestamp_ntz")
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.config import CleaningConfig
-from ordermill.functions.carts import cart_is_valid, cart_items
+from ordermill.functions.carts import cart_entries, cart_is_valid
 from ordermill.functions.dates import date_status, parse_mixed_dates
 from ordermill.functions.numbers import coerce_quantity, expected_total, total_deviation
 from ordermill.functions.text import apply_aliases, null_if_token, title_case
@@ -72,11 +72,16 @@ def reconcile_totals(df: DataFrame, config: CleaningConfig = CleaningConfig()) -
     return out.withColumn("total_check", check)
 
 
-def parse_carts(df: DataFrame) -> DataFrame:
-    """Add cart_valid and items, the cart's (product_name, quantity) entries in cart order."""
-    return df.withColumn("cart_valid", cart_is_valid(F.col("shopping_cart"))).withColumn(
-        "items", cart_items(F.col("shopping_cart"))
-    )
+def parse_carts(df: DataFrame, only_when: Column | None = None) -> DataFrame:
+    """Add cart_valid and items, the cart's (product_name, quantity) entries in cart order.
+
+    With `only_when`, carts are parsed only on rows meeting it (the others get nulls).
+    """
+    valid = cart_is_valid(F.col("shopping_cart"))
+    if only_when is not None:
+        valid = F.when(only_when, valid)
+    out = df.withColumn("cart_valid", valid)
+    return out.withColumn("items", F.when(F.col("cart_valid"), cart_entries(F.col("shopping_cart"))))
 
 
 def explode_carts(df: DataFrame) -> DataFrame:
@@ -113,7 +118,8 @@ class CleaningStages:
     """The intermediate tables of one cleaning run, all lazy.
 
     exports: every normalised export row with order_date and date_status.
-    deduped: rows with a usable date after deduplication, reconciled, with copies.
+    deduped: rows with a usable date after deduplication, reconciled, with copies and,
+    where the total is consistent, the parsed cart.
     carts: the consistent rows with their parsed carts.
     exploded: one row per entry of valid, non-empty carts, names title-cased, not aliased.
     lines: the exploded entries with aliased names and numeric quantity, before the quantity filter.
@@ -144,36 +150,39 @@ class CleaningStages:
     def audit(self) -> DataFrame:
         """One row of counts: what cleaning removed and what it kept.
 
-        All counts come from a single aggregation over the tagged rows and lines.
+        All counts come from one aggregation over the raw rows (counted, not parsed again),
+        the tagged rows and the lines. Rows with an unusable date are the raw rows that did
+        not reach deduplication.
         """
-        raw = self.exports.select(
-            F.lit("raw").alias("stage"), (F.col("date_status") != "ok").alias("bad_date")
-        )
+        raw = self.exports.select(F.lit("raw").alias("stage"))
         rows = self.deduped.select(
-            F.lit("row").alias("stage"), "copies", "total_check"
-        )
-        carts = self.carts.select(
-            F.lit("cart").alias("stage"), "cart_valid", (F.size("items") == 0).alias("empty_cart")
+            F.lit("row").alias("stage"), "copies", "total_check", "cart_valid",
+            (F.size("items") == 0).alias("empty_cart"),
         )
         lines = self.lines.select(F.lit("line").alias("stage"), "order_id", "quantity")
-        tagged = raw.unionByName(rows, allowMissingColumns=True).unionByName(
-            carts, allowMissingColumns=True
-        ).unionByName(lines, allowMissingColumns=True)
+        tagged = raw.unionByName(rows, allowMissingColumns=True).unionByName(lines, allowMissingColumns=True)
         stage = F.col("stage")
+        is_row = stage == "row"
         is_line = stage == "line"
-        return tagged.agg(
+        consistent = is_row & (F.col("total_check") == CONSISTENT)
+        counts = tagged.agg(
             F.count_if(stage == "raw").alias("input_rows"),
-            F.count_if((stage == "raw") & F.col("bad_date")).alias("quarantined_dates"),
-            F.coalesce(F.sum(F.when(stage == "row", F.col("copies") - 1)), F.lit(0)).cast("long").alias("duplicate_rows"),
-            F.count_if((stage == "row") & (F.col("total_check") == INCONSISTENT)).alias("inconsistent_orders"),
-            F.count_if((stage == "row") & (F.col("total_check") == UNVERIFIABLE)).alias("unverifiable_orders"),
-            F.count_if((stage == "cart") & ~F.col("cart_valid")).alias("malformed_carts"),
-            F.count_if((stage == "cart") & F.col("cart_valid") & F.col("empty_cart")).alias("empty_carts"),
+            F.coalesce(F.sum(F.when(is_row, F.col("copies"))), F.lit(0)).cast("long").alias("_dated_rows"),
+            F.coalesce(F.sum(F.when(is_row, F.col("copies") - 1)), F.lit(0)).cast("long").alias("duplicate_rows"),
+            F.count_if(is_row & (F.col("total_check") == INCONSISTENT)).alias("inconsistent_orders"),
+            F.count_if(is_row & (F.col("total_check") == UNVERIFIABLE)).alias("unverifiable_orders"),
+            F.count_if(consistent & ~F.col("cart_valid")).alias("malformed_carts"),
+            F.count_if(consistent & F.col("cart_valid") & F.col("empty_cart")).alias("empty_carts"),
             F.count_if(is_line & (F.col("quantity") <= 0)).alias("invalid_quantity_lines"),
             F.count_if(is_line & F.col("quantity").isNull()).alias("null_quantity_lines"),
             F.count_distinct(F.when(is_line & (F.col("quantity") > 0), F.col("order_id"))).alias("surviving_orders"),
             F.count_if(is_line & (F.col("quantity") > 0)).alias("clean_lines"),
         )
+        return counts.select(
+            "input_rows", (F.col("input_rows") - F.col("_dated_rows")).alias("quarantined_dates"), "duplicate_rows",
+            "inconsistent_orders", "unverifiable_orders", "malformed_carts", "empty_carts", "invalid_quantity_lines",
+            "null_quantity_lines", "surviving_orders", "clean_lines",
+        )
 
 
 def clean_line_columns(extras: list[str]) -> list[str]:
@@ -194,23 +203,23 @@ def deduplicated_rows(exports: DataFrame, config: CleaningConfig = CleaningConfi
 
 
 def clean_stages(exports: DataFrame, config: CleaningConfig = CleaningConfig(),
-                 reconciled: DataFrame | None = None) -> CleaningStages:
+                 tagged: DataFrame | None = None) -> CleaningStages:
     """Build every stage of the cleaning run from normalised exports.
 
-    `reconciled` may hold an already materialised copy of the deduplicated, reconciled
-    rows (see reconciled_rows), so that several outputs share one deduplication.
+    `tagged` may hold an already materialised copy of tagged_rows(exports), so that the
+    clean lines, the quarantine and the audit share one deduplication and one cart parse.
     """
     extras = extra_columns(exports)
     dated = with_order_dates(exports, config)
-    if reconciled is None:
-        reconciled = reconciled_rows(exports, config)
-    carts = parse_carts(reconciled.where(F.col("total_check") == CONSISTENT))
+    if tagged is None:
+        tagged = tagged_rows(exports, config)
+    carts = tagged.where(F.col("total_check") == CONSISTENT)
     kept = carts.where(F.col("cart_valid") & (F.size("items") > 0))
     exploded = explode_carts(kept)
     lines = finish_lines(exploded, config)
     lines = lines.select(*clean_line_columns(extras), "quantity_text")
     clean = lines.where(F.col("quantity") > 0).select(*clean_line_columns(extras))
-    return CleaningStages(exports=dated, deduped=reconciled, carts=carts, exploded=exploded, lines=lines,
+    return CleaningStages(exports=dated, deduped=tagged, carts=carts, exploded=exploded, lines=lines,
                           clean=clean, extras=extras)
 
 
@@ -219,6 +228,11 @@ def reconciled_rows(exports: DataFrame, config: CleaningConfig = CleaningConfig(
     return reconcile_totals(normalize_warehouse(deduplicated_rows(exports, config)), config)
 
 
+def tagged_rows(exports: DataFrame, config: CleaningConfig = CleaningConfig()) -> DataFrame:
+    """Reconciled rows, with the cart parsed on rows whose total is consistent."""
+    return parse_carts(reconciled_rows(exports, config), only_when=F.col("total_check") == CONSISTENT)
+
+
 def clean_orders(exports: DataFrame, config: CleaningConfig = CleaningConfig()) -> DataFrame:
     """Clean lines from normalised exports: one row per surviving cart entry."""
     return clean_stages(exports, config).clean
@@ -234,7 +248,7 @@ def inconsistent_orders(stages: CleaningStages) -> DataFrame:
 
 def consistent_orders(stages: CleaningStages) -> DataFrame:
     """Deduplicated rows within tolerance; unverifiable rows are dropped without a report."""
-    return stages.deduped.where(F.col("total_check") == CONSISTENT).drop("expected_total", "pct_diff", "total_check")
+    return stages.carts.drop("expected_total", "pct_diff", "total_check", "cart_valid", "items")
 
 
 def empty_carts(stages: CleaningStages) -> DataFrame:

@@ -86,25 +86,39 @@ class ConstraintViolation(RuntimeError):
     """A table breaks a constraint of the star schema; nothing was written."""
 
 
-def assert_new_rows_valid(table: str, new: DataFrame, stored: DataFrame, parents: dict[str, DataFrame]) -> None:
-    """Raise before appending `new` to `stored` when the result would break a constraint.
+def new_row_problems(table: str, new: DataFrame, stored: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """What appending `new` to `stored` would break, one row per failed check (none when clean).
 
     Checks the new rows only: required values present, keys unique among the new rows and
     absent from the stored rows, and every foreign key found in its (updated) parent.
+    Columns: table_name, check_name, column_name, rows.
     """
-    problems = []
-    for row in null_counts(new, table).where(F.col("null_count") > 0).collect():
-        problems.append(f"{row.column_name}: {row.null_count} nulls")
+    def tagged(df: DataFrame, check: str, count_col: str) -> DataFrame:
+        return df.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "column_name",
+                         F.col(count_col).cast("long").alias("rows"))
+
+    frames = [tagged(null_counts(new, table), "not_null", "null_count")]
     for col in unique_columns(table):
-        for row in repeated_values(new, table, col).where(F.col("repeated_values") > 0).collect():
-            problems.append(f"{col}: {row.surplus_rows} repeated rows")
-        clash = new.select(col).join(stored.select(col), col, "left_semi").limit(1).count()
-        if clash:
-            problems.append(f"{col}: already stored")
+        frames.append(tagged(repeated_values(new, table, col), "unique", "surplus_rows"))
+        clash = new.select(col).join(stored.select(col), col, "left_semi").agg(F.count(F.lit(1)).alias("n"))
+        frames.append(clash.select(F.lit(table).alias("table_name"), F.lit("already_stored").alias("check_name"),
+                                   F.lit(col).alias("column_name"), F.col("n").cast("long").alias("rows")))
     for child, col, parent, parent_col in FOREIGN_KEYS:
         if child == table and parent in parents:
-            row = orphans(new, child, col, parents[parent], parent_col).first()
-            if row.orphan_rows or row.null_rows:
-                problems.append(f"{col}: {row.orphan_rows} orphans, {row.null_rows} nulls")
-    if problems:
-        raise ConstraintViolation(f"{table}: " + "; ".join(problems))
+            o = orphans(new, child, col, parents[parent], parent_col)
+            frames.append(o.select("table_name", F.lit("foreign_key").alias("check_name"), "column_name",
+                                   (F.col("orphan_rows") + F.col("null_rows")).alias("rows")))
+    return _union(frames).where(F.col("rows") > 0)
+
+
+def assert_no_problems(problems: DataFrame) -> None:
+    """Raise when a problem report (see new_row_problems) has any row; runs as one job."""
+    found = problems.collect()
+    if found:
+        detail = "; ".join(f"{r.table_name}.{r.column_name}: {r.check_name} ({r.rows} rows)" for r in found)
+        raise ConstraintViolation(detail)
+
+
+def assert_new_rows_valid(table: str, new: DataFrame, stored: DataFrame, parents: dict[str, DataFrame]) -> None:
+    """Raise before appending `new` to `stored` when the result would break a constraint."""
+    assert_no_problems(new_row_problems(table, new, stored, parents))

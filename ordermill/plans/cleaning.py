@@ -37,11 +37,11 @@ def run_cleaning(exports_df: DataFrame, folder: str, config: CleaningConfig = Cl
     Writes: input profiles (shape, types, nulls, duplicate rows), the orders over the total
     tolerance, the quarantine (bad dates, malformed carts, with a reason), the audit counts
     (empty carts and invalid quantities included) and the clean lines. The deduplicated,
-    reconciled rows are checkpointed once and shared by all of them.
+    reconciled rows with their parsed carts are checkpointed once and shared by all of them.
     """
     spark = exports_df.sparkSession
-    reconciled = C.reconciled_rows(exports_df, config).checkpoint(eager=True)
-    stages = C.clean_stages(exports_df, config, reconciled=reconciled)
+    tagged = C.tagged_rows(exports_df, config).checkpoint(eager=True)
+    stages = C.clean_stages(exports_df, config, tagged=tagged)
     out = folder.rstrip("/")
     P.profile_shape({"order_exports": exports_df}).write.mode("overwrite").parquet(f"{out}/profile_shape")
     P.profile_schema(spark, {"order_exports": exports_df}).write.mode("overwrite").parquet(f"{out}/profile_schema")

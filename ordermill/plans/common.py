@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.sources.exports import read_order_exports
+from ordermill.sources.exports import read_order_exports, read_parquet_spread
 from ordermill.sources.star import Star, read_star, table_path
 
 EXPORTS = "order_exports"
@@ -16,7 +16,7 @@ def exports_path(tables_dir: str) -> str:
 
 def raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The export exactly as stored, before null tokens are turned into nulls."""
-    return spark.read.parquet(exports_path(tables_dir))
+    return read_parquet_spread(spark, exports_path(tables_dir))
 
 
 def exports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.errors import AnalysisException
 
 from ordermill.config import LoadConfig
 from ordermill.operators import loading as L
-from ordermill.operators.constraints import assert_new_rows_valid
+from ordermill.operators.constraints import assert_no_problems, new_row_problems
 from ordermill.schemas import STAR_SCHEMAS, STAR_TABLES
 from ordermill.sources.star import Star, conform_to_schema, read_star, table_path, write_table
 
@@ -96,15 +97,18 @@ def plan_load(lines: DataFrame, stored: Star, mode: str = L.SKIP_LOADED, with_it
 def write_load(plan: LoadPlan, folder: str, tables=STAR_TABLES) -> None:
     """Append a plan's new rows to the star folder, dimensions first, parents before children.
 
-    Each table's new rows are checked (required values, unique keys, foreign keys against
-    the updated parents) before anything is written to it.
+    Every table's new rows are checked first (required values, unique keys, foreign keys
+    against the updated parents), in one job, and nothing is written if any check fails.
     """
-    for name in STAR_TABLES:
-        if name not in tables:
-            continue
-        new = conform_to_schema(plan.new_rows[name], name)
-        assert_new_rows_valid(name, new, plan.stored.table(name), plan.star.tables())
-        write_table(new, folder, name, mode="append")
+    chosen = [name for name in STAR_TABLES if name in tables]
+    problems = [
+        new_row_problems(name, conform_to_schema(plan.new_rows[name], name), plan.stored.table(name),
+                         plan.star.tables())
+        for name in chosen
+    ]
+    assert_no_problems(reduce(lambda a, b: a.unionByName(b), problems))
+    for name in chosen:
+        write_table(plan.new_rows[name], folder, name, mode="append")
 
 
 def load_star(lines: DataFrame, folder: str, mode: str = L.SKIP_LOADED, write_items: bool = True,

@@ -54,9 +54,27 @@ def normalize_exports(raw: DataFrame, null_tokens=NULL_TOKENS) -> DataFrame:
     return raw.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer partitions than there are cores.
+
+    A small export stored as one file with one row group is read by a single task, and the
+    regex-heavy cleaning that follows would run on one core. Large inputs already scan as
+    many splits and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_parquet_spread(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet, spread over the cluster when the files give too few splits."""
+    return spread(spark.read.parquet(path))
+
+
 def read_order_exports(spark: SparkSession, path: str, null_tokens=NULL_TOKENS) -> DataFrame:
     """Read an export stored as Parquet and normalise it (see normalize_exports)."""
-    return normalize_exports(spark.read.parquet(path), null_tokens)
+    return normalize_exports(read_parquet_spread(spark, path), null_tokens)
 
 
 def read_order_exports_csv(spark: SparkSession, path: str, null_tokens=NULL_TOKENS) -> DataFrame:
