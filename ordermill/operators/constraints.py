@@ -89,20 +89,35 @@ class ConstraintViolation(RuntimeError):
 def new_row_problems(table: str, new: DataFrame, stored: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """What appending `new` to `stored` would break, one row per failed check (none when clean).
 
-    Checks the new rows only: required values present, keys unique among the new rows and
-    absent from the stored rows, and every foreign key found in its (updated) parent.
+    Checks the new rows only: required values present (one aggregation), surrogate keys
+    distinct and above every stored key, natural keys distinct and not stored yet, and
+    every foreign key found in its (updated) parent.
     Columns: table_name, check_name, column_name, rows.
     """
-    def tagged(df: DataFrame, check: str, count_col: str) -> DataFrame:
-        return df.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "column_name",
-                         F.col(count_col).cast("long").alias("rows"))
-
-    frames = [tagged(null_counts(new, table), "not_null", "null_count")]
-    for col in unique_columns(table):
-        frames.append(tagged(repeated_values(new, table, col), "unique", "surplus_rows"))
-        clash = new.select(col).join(stored.select(col), col, "left_semi").agg(F.count(F.lit(1)).alias("n"))
+    key = PRIMARY_KEYS[table]
+    natural = NATURAL_KEYS.get(table)
+    cols = required_columns(table)
+    stats = [F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in cols]
+    stats += [F.count(F.lit(1)).alias("_rows"), F.count_distinct(key).alias("_keys"), F.min(key).alias("_min")]
+    if natural:
+        stats.append(F.count_distinct(natural).alias("_naturals"))
+    agg = new.agg(*stats).withColumn("_stored_max", F.lit(stored.agg(F.max(key)).first()[0]).cast("long"))
+    checks = [F.struct(F.lit("not_null").alias("check_name"), F.lit(c).alias("column_name"),
+                       F.col(f"null:{c}").cast("long").alias("rows")) for c in cols]
+    checks.append(F.struct(F.lit("unique").alias("check_name"), F.lit(key).alias("column_name"),
+                           (F.col("_rows") - F.col("_keys")).cast("long").alias("rows")))
+    checks.append(F.struct(F.lit("already_stored").alias("check_name"), F.lit(key).alias("column_name"),
+                           F.when(F.col("_min") <= F.col("_stored_max"), F.lit(1)).otherwise(F.lit(0))
+                           .cast("long").alias("rows")))
+    if natural:
+        checks.append(F.struct(F.lit("unique").alias("check_name"), F.lit(natural).alias("column_name"),
+                               (F.col("_rows") - F.col("_naturals")).cast("long").alias("rows")))
+    frames = [agg.select(F.explode(F.array(*checks)).alias("c")).select(
+        F.lit(table).alias("table_name"), "c.check_name", "c.column_name", "c.rows")]
+    if natural:
+        clash = new.select(natural).join(stored.select(natural), natural, "left_semi").agg(F.count(F.lit(1)).alias("n"))
         frames.append(clash.select(F.lit(table).alias("table_name"), F.lit("already_stored").alias("check_name"),
-                                   F.lit(col).alias("column_name"), F.col("n").cast("long").alias("rows")))
+                                   F.lit(natural).alias("column_name"), F.col("n").cast("long").alias("rows")))
     for child, col, parent, parent_col in FOREIGN_KEYS:
         if child == table and parent in parents:
             o = orphans(new, child, col, parents[parent], parent_col)

@@ -123,12 +123,13 @@ class OrderScreen:
     rejected_orders: DataFrame
 
 
-def screen_orders(lines: DataFrame, config: LoadConfig = LoadConfig()) -> OrderScreen:
+def screen_orders(lines: DataFrame, config: LoadConfig = LoadConfig(), materialize: bool = False) -> OrderScreen:
     """Collapse lines to orders and decide which orders can be stored.
 
     One aggregation per order gives its first values and the worst line problem, so an
     order with very many lines is pre-aggregated before the shuffle. Accepted lines are
-    the lines of accepted orders.
+    the lines of accepted orders. With `materialize`, the verdicts and the accepted lines
+    are checkpointed, so the steps of a load that read them do not redo the aggregation.
     """
     position = line_position()
     flagged = lines.withColumn("_line_rank", _rank_violation(line_violation(config)))
@@ -141,9 +142,13 @@ def screen_orders(lines: DataFrame, config: LoadConfig = LoadConfig()) -> OrderS
     order_rank = _rank_violation(order_violation(config))
     reason = _violation_name(F.least(order_rank, F.col("_line_rank")))
     orders = orders.withColumn("reason", reason).drop("_line_rank")
+    if materialize:
+        orders = orders.checkpoint(eager=True)
     accepted_orders = orders.where(F.col("reason").isNull()).drop("reason")
     accepted_ids = accepted_orders.select("order_id")
     accepted_lines = lines.join(accepted_ids, "order_id", "left_semi")
+    if materialize:
+        accepted_lines = accepted_lines.checkpoint(eager=True)
     rejected = orders.where(F.col("reason").isNotNull()).select("order_id", "reason", "line_count")
     return OrderScreen(orders=orders, accepted_lines=accepted_lines, accepted_orders=accepted_orders,
                        rejected_orders=rejected)
@@ -154,11 +159,25 @@ def _max_key(df: DataFrame, key: str) -> int:
     return int(value) if value is not None else 0
 
 
+def key_after_stored(fresh: DataFrame, stored: DataFrame, order: list[Column], key_col: str) -> DataFrame:
+    """Number new rows after the stored maximum key, in `order`.
+
+    The stored maximum and the count of new rows come from one job; the count picks
+    between numbering in one task and numbering range partitions in parallel.
+    """
+    fresh = fresh.checkpoint(eager=True)
+    stats = fresh.select(F.lit(1).alias("_new"), F.lit(None).cast("long").alias("_key")).unionByName(
+        stored.select(F.lit(0).alias("_new"), F.col(key_col).cast("long").alias("_key"))
+    ).agg(F.sum("_new").alias("n"), F.max("_key").alias("top")).first()
+    start = int(stats["top"]) if stats["top"] is not None else 0
+    return number_rows(fresh, order, key_col, start=start, row_count=int(stats["n"] or 0))
+
+
 def _new_members(incoming: DataFrame, stored: DataFrame, natural_key: str, key_col: str,
                  extra: list[Column]) -> DataFrame:
     """Incoming members (one row each, with `_first` position) absent from the stored table, keyed."""
     fresh = incoming.join(stored.select(natural_key), natural_key, "left_anti")
-    keyed = number_rows(fresh, [F.col("_first")], key_col, start=_max_key(stored, key_col))
+    keyed = key_after_stored(fresh, stored, [F.col("_first")], key_col)
     return keyed.select(key_col, natural_key, *extra)
 
 
@@ -177,7 +196,7 @@ def customers_to_insert(accepted_lines: DataFrame, dim_customer: DataFrame) -> D
 def new_customers(accepted_lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Rows to append to dim_customer; a missing coordinate is stored as NaN."""
     fresh = customers_to_insert(accepted_lines, dim_customer)
-    keyed = number_rows(fresh, [F.col("_first")], "customer_key", start=_max_key(dim_customer, "customer_key"))
+    keyed = key_after_stored(fresh, dim_customer, [F.col("_first")], "customer_key")
     return keyed.select("customer_key", "customer_id", nan_if_null("customer_lat"), nan_if_null("customer_long"))
 
 
@@ -228,7 +247,7 @@ def resolve_order_keys(orders: DataFrame, dim_customer: DataFrame, dim_warehouse
 def new_order_facts(accepted_orders: DataFrame, star: Star) -> DataFrame:
     """fact_orders rows for accepted orders not stored yet, keyed in ascending order_id."""
     fresh = accepted_orders.join(star.fact_orders.select("order_id"), "order_id", "left_anti")
-    keyed = number_rows(fresh, [F.col("order_id")], "order_key", start=_max_key(star.fact_orders, "order_key"))
+    keyed = key_after_stored(fresh, star.fact_orders, [F.col("order_id")], "order_key")
     resolved = resolve_order_keys(keyed, star.dim_customer, star.dim_warehouse, star.dim_date)
     return resolved.select(
         "order_key",
@@ -264,8 +283,8 @@ def new_item_facts(accepted_lines: DataFrame, star: Star, mode: str = SKIP_LOADE
         resolved = resolved.join(star.fact_order_items.select("order_key").distinct(), "order_key", "left_anti")
     elif mode != APPEND:
         raise ValueError(f"unknown item load mode: {mode}")
-    keyed = number_rows(resolved, [F.col(EXPORT_LINE), F.col("line_pos")], "order_item_key",
-                        start=_max_key(star.fact_order_items, "order_item_key"))
+    keyed = key_after_stored(resolved, star.fact_order_items, [F.col(EXPORT_LINE), F.col("line_pos")],
+                             "order_item_key")
     return keyed.select(
         "order_item_key",
         "order_key",

@@ -59,11 +59,9 @@ def plan_load(lines: DataFrame, stored: Star, mode: str = L.SKIP_LOADED, with_it
     'skip_loaded'), or for every accepted line (mode 'append').
     """
     spark = lines.sparkSession
-    screen = L.screen_orders(lines, config)
-    accepted_lines = screen.accepted_lines.checkpoint(eager=True)
-    accepted_orders = screen.accepted_orders.checkpoint(eager=True)
-    screen = L.OrderScreen(orders=screen.orders, accepted_lines=accepted_lines, accepted_orders=accepted_orders,
-                           rejected_orders=screen.rejected_orders)
+    screen = L.screen_orders(lines, config, materialize=True)
+    accepted_lines = screen.accepted_lines
+    accepted_orders = screen.accepted_orders
     new_rows = {
         "dim_customer": L.new_customers(accepted_lines, stored.dim_customer),
         "dim_product": L.new_products(accepted_lines, stored.dim_product),
