@@ -63,3 +63,15 @@ def copy_star(star: Star, folder: str) -> None:
     """Write every table of a star to a folder, replacing what is there."""
     for name, df in star.tables().items():
         write_table(df, folder, name, mode="overwrite")
+
+
+def register_star_views(star: Star, prefix: str = "") -> None:
+    """Register the six tables as temporary views, so reports can be written in SQL."""
+    for name, df in star.tables().items():
+        df.createOrReplaceTempView(prefix + name)
+
+
+def query_star(spark: SparkSession, star: Star, sql: str) -> DataFrame:
+    """Run SQL (CTEs included) over the star's tables, registered under their names."""
+    register_star_views(star)
+    return spark.sql(sql)
