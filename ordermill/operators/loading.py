@@ -123,17 +123,19 @@ class OrderScreen:
     rejected_orders: DataFrame
 
 
-def screen_orders(lines: DataFrame, config: LoadConfig = LoadConfig(), materialize: bool = False) -> OrderScreen:
+def screen_orders(lines: DataFrame, config: LoadConfig = LoadConfig(), materialize: bool = False,
+                  keys: tuple[str, ...] = ("order_id",)) -> OrderScreen:
     """Collapse lines to orders and decide which orders can be stored.
 
     One aggregation per order gives its first values and the worst line problem, so an
     order with very many lines is pre-aggregated before the shuffle. Accepted lines are
     the lines of accepted orders. With `materialize`, the verdicts and the accepted lines
     are checkpointed, so the steps of a load that read them do not redo the aggregation.
+    `keys` can add grouping columns, to screen each order separately per load batch.
     """
     position = line_position()
     flagged = lines.withColumn("_line_rank", _rank_violation(line_violation(config)))
-    orders = flagged.groupBy("order_id").agg(
+    orders = flagged.groupBy(*keys).agg(
         *first_values(ORDER_VALUE_COLUMNS, position),
         F.min("_line_rank").alias("_line_rank"),
         F.count(F.lit(1)).alias("line_count"),
@@ -145,11 +147,11 @@ def screen_orders(lines: DataFrame, config: LoadConfig = LoadConfig(), materiali
     if materialize:
         orders = orders.checkpoint(eager=True)
     accepted_orders = orders.where(F.col("reason").isNull()).drop("reason")
-    accepted_ids = accepted_orders.select("order_id")
-    accepted_lines = lines.join(accepted_ids, "order_id", "left_semi")
+    accepted_ids = accepted_orders.select(*keys)
+    accepted_lines = lines.join(accepted_ids, list(keys), "left_semi")
     if materialize:
         accepted_lines = accepted_lines.checkpoint(eager=True)
-    rejected = orders.where(F.col("reason").isNotNull()).select("order_id", "reason", "line_count")
+    rejected = orders.where(F.col("reason").isNotNull()).select(*keys, "reason", "line_count")
     return OrderScreen(orders=orders, accepted_lines=accepted_lines, accepted_orders=accepted_orders,
                        rejected_orders=rejected)
 
@@ -244,10 +246,11 @@ def resolve_order_keys(orders: DataFrame, dim_customer: DataFrame, dim_warehouse
     return out
 
 
-def new_order_facts(accepted_orders: DataFrame, star: Star) -> DataFrame:
-    """fact_orders rows for accepted orders not stored yet, keyed in ascending order_id."""
+def new_order_facts(accepted_orders: DataFrame, star: Star, order: list[Column] | None = None) -> DataFrame:
+    """fact_orders rows for accepted orders not stored yet, keyed in ascending order_id
+    (or in the given order)."""
     fresh = accepted_orders.join(star.fact_orders.select("order_id"), "order_id", "left_anti")
-    keyed = key_after_stored(fresh, star.fact_orders, [F.col("order_id")], "order_key")
+    keyed = key_after_stored(fresh, star.fact_orders, order or [F.col("order_id")], "order_key")
     resolved = resolve_order_keys(keyed, star.dim_customer, star.dim_warehouse, star.dim_date)
     return resolved.select(
         "order_key",

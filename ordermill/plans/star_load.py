@@ -92,6 +92,40 @@ def plan_load(lines: DataFrame, stored: Star, mode: str = L.SKIP_LOADED, with_it
     return LoadPlan(stored=stored, star=star, new_rows=new_rows, touched=touched, screen=screen)
 
 
+def plan_daily_load(lines: DataFrame, stored: Star, day: str = "export_day",
+                    config: LoadConfig = LoadConfig()) -> LoadPlan:
+    """What loading clean lines one day at a time, in day order, would append to a stored star.
+
+    The lines carry their load day (and were deduplicated within it). The result equals
+    running plan_load day after day, computed as one set-based plan: orders are screened
+    per (order, day); a new order is inserted on the first day it is accepted, with that
+    day's values, and orders are keyed by (day, order_id); item lines are added for an order
+    only on that first accepted day, and only when it has no stored lines. Members come from
+    every day's accepted lines in line order, which is also day order.
+    """
+    spark = lines.sparkSession
+    screen = L.screen_orders(lines, config, materialize=True, keys=("order_id", day))
+    accepted_lines = screen.accepted_lines
+    first_day = screen.accepted_orders.groupBy("order_id").agg(F.min(day).alias("_first_day"))
+    firsts = screen.accepted_orders.join(first_day, "order_id").where(F.col(day) == F.col("_first_day"))
+    new_rows = {
+        "dim_customer": L.new_customers(accepted_lines, stored.dim_customer),
+        "dim_product": L.new_products(accepted_lines, stored.dim_product),
+        "dim_warehouse": L.new_warehouses(accepted_lines, stored.dim_warehouse),
+        "dim_date": L.new_dates(accepted_lines, stored.dim_date),
+    }
+    star = stored.replace(**{name: L.append_rows(stored.table(name), rows, name) for name, rows in new_rows.items()})
+    new_orders = L.new_order_facts(firsts, star, order=[F.col(day), F.col("order_id")]).checkpoint(eager=True)
+    new_rows["fact_orders"] = new_orders
+    star = star.replace(fact_orders=L.append_rows(stored.fact_orders, new_orders, "fact_orders"))
+    first_lines = accepted_lines.join(first_day, "order_id").where(F.col(day) == F.col("_first_day"))
+    items = L.new_item_facts(first_lines, star, L.SKIP_LOADED).checkpoint(eager=True)
+    new_rows["fact_order_items"] = items
+    star = star.replace(fact_order_items=L.append_rows(stored.fact_order_items, items, "fact_order_items"))
+    touched = items.select("order_key", "order_id").distinct()
+    return LoadPlan(stored=stored, star=star, new_rows=new_rows, touched=touched, screen=screen)
+
+
 def write_load(plan: LoadPlan, folder: str, tables=STAR_TABLES) -> None:
     """Append a plan's new rows to the star folder, dimensions first, parents before children.
 

@@ -55,3 +55,16 @@ def stream_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     output = f"{work}/monthly_revenue"
     S.clean_stream(_stream(spark, tables_dir), tables, f"{work}/checkpoint", summaries={output: S.monthly_revenue})
     return spark.read.parquet(output).select(F.col("year"), F.col("month"), "orders", "revenue")
+
+
+def stream_load_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load arriving exports into (a copy of) the stored star one export day at a time;
+    row count and key sum of each star table afterwards."""
+    from ordermill.plans.star_load import star_fingerprint
+    from ordermill.sources.star import copy_star, read_star
+
+    work = new_work_dir(spark, "stream-star")
+    folder = f"{work}/star"
+    copy_star(read_star(spark, tables_dir), folder)
+    S.daily_star_load_stream(_stream(spark, tables_dir), folder, work, f"{work}/checkpoint")
+    return star_fingerprint(read_star(spark, folder))
