@@ -97,11 +97,18 @@ def new_row_problems(table: str, new: DataFrame, stored: DataFrame, parents: dic
     key = PRIMARY_KEYS[table]
     natural = NATURAL_KEYS.get(table)
     cols = required_columns(table)
-    stats = [F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in cols]
-    stats += [F.count(F.lit(1)).alias("_rows"), F.count_distinct(key).alias("_keys"), F.min(key).alias("_min")]
+    # New rows and the stored keys in one pass: the stored maximum comes from the same job.
+    is_new = F.col("_new") == 1
+    both = new.select(F.lit(1).alias("_new"), *cols).unionByName(
+        stored.select(F.lit(0).alias("_new"), key), allowMissingColumns=True)
+    stats = [F.count_if(is_new & F.col(c).isNull()).alias(f"null:{c}") for c in cols]
+    stats += [F.count_if(is_new & F.col(key).isNotNull()).alias("_rows"),
+              F.count_distinct(F.when(is_new, F.col(key))).alias("_keys"),
+              F.min(F.when(is_new, F.col(key))).alias("_min"), F.max(F.when(~is_new, F.col(key))).alias("_stored_max")]
     if natural:
-        stats.append(F.count_distinct(natural).alias("_naturals"))
-    agg = new.agg(*stats).withColumn("_stored_max", F.lit(stored.agg(F.max(key)).first()[0]).cast("long"))
+        stats.append(F.count_if(is_new & F.col(natural).isNotNull()).alias("_natural_rows"))
+        stats.append(F.count_distinct(F.when(is_new, F.col(natural))).alias("_naturals"))
+    agg = both.agg(*stats)
     checks = [F.struct(F.lit("not_null").alias("check_name"), F.lit(c).alias("column_name"),
                        F.col(f"null:{c}").cast("long").alias("rows")) for c in cols]
     checks.append(F.struct(F.lit("unique").alias("check_name"), F.lit(key).alias("column_name"),
@@ -111,7 +118,7 @@ def new_row_problems(table: str, new: DataFrame, stored: DataFrame, parents: dic
                            .cast("long").alias("rows")))
     if natural:
         checks.append(F.struct(F.lit("unique").alias("check_name"), F.lit(natural).alias("column_name"),
-                               (F.col("_rows") - F.col("_naturals")).cast("long").alias("rows")))
+                               (F.col("_natural_rows") - F.col("_naturals")).cast("long").alias("rows")))
     frames = [agg.select(F.explode(F.array(*checks)).alias("c")).select(
         F.lit(table).alias("table_name"), "c.check_name", "c.column_name", "c.rows")]
     if natural:

@@ -31,25 +31,28 @@ class CleaningOutputs:
     stages: C.CleaningStages
 
 
-def run_cleaning(exports_df: DataFrame, folder: str, config: CleaningConfig = CleaningConfig()) -> CleaningOutputs:
+def run_cleaning(exports_df: DataFrame, folder: str, config: CleaningConfig = CleaningConfig(),
+                 reports: bool = True) -> CleaningOutputs:
     """Clean an export and write every output of the run under `folder`, replacing earlier output.
 
     Writes: input profiles (shape, types, nulls, duplicate rows), the orders over the total
     tolerance, the quarantine (bad dates, malformed carts, with a reason), the audit counts
     (empty carts and invalid quantities included) and the clean lines. The deduplicated,
     reconciled rows with their parsed carts are checkpointed once and shared by all of them.
+    With `reports` off, only the quarantine and the clean lines are written.
     """
     spark = exports_df.sparkSession
     tagged = C.tagged_rows(exports_df, config).checkpoint(eager=True)
     stages = C.clean_stages(exports_df, config, tagged=tagged)
     out = folder.rstrip("/")
-    P.profile_shape({"order_exports": exports_df}).write.mode("overwrite").parquet(f"{out}/profile_shape")
-    P.profile_schema(spark, {"order_exports": exports_df}).write.mode("overwrite").parquet(f"{out}/profile_schema")
-    P.profile_nulls(exports_df, "raw").write.mode("overwrite").parquet(f"{out}/profile_nulls")
-    P.profile_duplicates(exports_df).write.mode("overwrite").parquet(f"{out}/profile_duplicates")
-    C.inconsistent_orders(stages).write.mode("overwrite").parquet(f"{out}/inconsistent_orders")
+    if reports:
+        P.profile_shape({"order_exports": exports_df}).write.mode("overwrite").parquet(f"{out}/profile_shape")
+        P.profile_schema(spark, {"order_exports": exports_df}).write.mode("overwrite").parquet(f"{out}/profile_schema")
+        P.profile_nulls(exports_df, "raw").write.mode("overwrite").parquet(f"{out}/profile_nulls")
+        P.profile_duplicates(exports_df).write.mode("overwrite").parquet(f"{out}/profile_duplicates")
+        C.inconsistent_orders(stages).write.mode("overwrite").parquet(f"{out}/inconsistent_orders")
+        stages.audit().write.mode("overwrite").parquet(f"{out}/cleaning_audit")
     stages.quarantine().write.mode("overwrite").parquet(f"{out}/quarantine")
-    stages.audit().write.mode("overwrite").parquet(f"{out}/cleaning_audit")
     stages.clean.write.mode("overwrite").parquet(f"{out}/clean_lines")
     clean = spark.read.parquet(f"{out}/clean_lines")
     return CleaningOutputs(folder=out, clean=clean, stages=stages)

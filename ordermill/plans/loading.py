@@ -31,7 +31,7 @@ def incremental_plan(spark: SparkSession, tables_dir: str, mode: str = L.SKIP_LO
 def _fresh_star_load(spark: SparkSession, tables_dir: str) -> tuple[str, Star]:
     """Clean the export, write the clean lines and load them into a new, empty star folder."""
     work = new_work_dir(spark, "initial-load")
-    cleaned = run_cleaning(exports(spark, tables_dir), f"{work}/cleaning")
+    cleaned = run_cleaning(exports(spark, tables_dir), f"{work}/cleaning", reports=False)
     folder = f"{work}/star"
     load_star(cleaned.clean, folder, rejected_path=f"{work}/rejected_orders")
     return folder, read_star(spark, folder)
