@@ -156,11 +156,6 @@ def screen_orders(lines: DataFrame, config: LoadConfig = LoadConfig(), materiali
                        rejected_orders=rejected)
 
 
-def _max_key(df: DataFrame, key: str) -> int:
-    value = df.agg(F.max(key)).first()[0]
-    return int(value) if value is not None else 0
-
-
 def key_after_stored(fresh: DataFrame, stored: DataFrame, order: list[Column], key_col: str) -> DataFrame:
     """Number new rows after the stored maximum key, in `order`.
 
