@@ -42,7 +42,7 @@ def profile_schema(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
         for name, df in tables.items()
         for pos, field in enumerate(df.schema.fields, start=1)
     ]
-    return spark.createDataFrame(rows, SCHEMA_PROFILE)
+    return spark.createDataFrame(rows, SCHEMA_PROFILE).coalesce(1)
 
 
 def profile_nulls(df: DataFrame, stage: str) -> DataFrame:
