@@ -160,8 +160,11 @@ def product_name_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every problem of every export row, one row per (row, problem)."""
-    return export_problems(exports(spark, tables_dir))
+    """Every problem of every export row, one row per (row, problem), written to a quarantine
+    table in a fresh folder and returned from there."""
+    folder = new_work_dir(spark, "quarantine")
+    export_problems(exports(spark, tables_dir)).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
