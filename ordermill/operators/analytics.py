@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.numbers import percent_change
 from ordermill.operators.reports import product_revenue_by_warehouse
 from ordermill.operators.sequencing import count_strictly_before, previous_in_group
 from ordermill.schemas import REVENUE
@@ -25,6 +26,23 @@ def revenue_by_season(star: Star) -> DataFrame:
     ).select(F.col("year").cast("int"), "season", "orders", "revenue")
 
 
+def quarterly_revenue(star: Star) -> DataFrame:
+    """Orders, revenue and mean order total per (year, quarter) of the order date, with the
+    percent change in revenue against the same quarter of the previous year (null when that
+    quarter has no orders)."""
+    per_day = star.fact_orders.groupBy("date_key").agg(F.count(F.lit(1)).alias("_n"), F.sum("order_total").alias("_r"))
+    dated = per_day.join(star.dim_date.select("date_key", "year", "quarter"), "date_key")
+    grouped = dated.groupBy("year", "quarter").agg(
+        F.sum("_n").cast("long").alias("orders"), F.sum("_r").cast(REVENUE).alias("revenue"))
+    last_year = grouped.select((F.col("year") + 1).alias("year"), "quarter", F.col("revenue").alias("_prev"))
+    out = grouped.join(last_year, ["year", "quarter"], "left")
+    return out.select(
+        F.col("year").cast("int"), F.col("quarter").cast("int"), "orders", "revenue",
+        (F.col("revenue").cast("double") / F.col("orders")).alias("mean_total"),
+        percent_change(F.col("revenue"), F.col("_prev")).alias("yoy_pct_change"),
+    ).orderBy("year", "quarter")
+
+
 def warehouse_monthly_revenue(star: Star) -> DataFrame:
     """Orders and revenue per (warehouse, year, month)."""
     per_key = star.fact_orders.groupBy("warehouse_key", "date_key").agg(

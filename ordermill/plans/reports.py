@@ -62,6 +62,10 @@ def revenue_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.revenue_by_season(stored_star(spark, tables_dir))
 
 
+def quarterly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.quarterly_revenue(stored_star(spark, tables_dir))
+
+
 def warehouse_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.warehouse_monthly_revenue(stored_star(spark, tables_dir))
 
@@ -181,6 +185,21 @@ FROM fact_orders o JOIN dim_date d ON o.date_key = d.date_key
 GROUP BY d.year, d.season
 """
 
+QUARTERLY_REVENUE_SQL = """
+WITH q AS (
+  SELECT CAST(d.year AS INTEGER) AS year, CAST(d.quarter AS INTEGER) AS quarter, CAST(COUNT(*) AS BIGINT) AS orders,
+         CAST(SUM(o.order_total) AS DECIMAL(38,2)) AS revenue
+  FROM fact_orders o JOIN dim_date d ON o.date_key = d.date_key GROUP BY d.year, d.quarter),
+c AS (SELECT q.*, p.revenue AS prev, CAST((q.revenue - p.revenue) * 100 AS HUGEINT) AS dc,
+             CAST(p.revenue * 100 AS HUGEINT) AS pc
+      FROM q LEFT JOIN q p ON p.year = q.year - 1 AND p.quarter = q.quarter)
+SELECT year, quarter, orders, revenue, CAST(revenue AS DOUBLE) / orders AS mean_total,
+       CASE WHEN prev IS NULL OR prev = 0 THEN NULL
+            ELSE CAST(CAST(sign(dc) * sign(pc) * ((20000 * abs(dc) + abs(pc)) // (2 * abs(pc))) AS DECIMAL(38,0))
+                      / 100 AS DECIMAL(38,2)) END AS yoy_pct_change
+FROM c
+"""
+
 WAREHOUSE_MONTHLY_REVENUE_SQL = """
 SELECT w.warehouse_name, CAST(d.year AS INTEGER) AS year, CAST(d.month AS INTEGER) AS month,
        CAST(COUNT(*) AS BIGINT) AS orders, CAST(SUM(o.order_total) AS DECIMAL(38,2)) AS revenue

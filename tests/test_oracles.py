@@ -13,6 +13,7 @@ CASES = [
     ("month_over_month_revenue", reports.month_over_month_revenue, reports.MONTH_OVER_MONTH_REVENUE_SQL),
     ("running_revenue", reports.running_revenue, reports.RUNNING_REVENUE_SQL),
     ("revenue_by_season", reports.revenue_by_season, reports.REVENUE_BY_SEASON_SQL),
+    ("quarterly_revenue", reports.quarterly_revenue, reports.QUARTERLY_REVENUE_SQL),
     ("warehouse_monthly_revenue", reports.warehouse_monthly_revenue, reports.WAREHOUSE_MONTHLY_REVENUE_SQL),
     ("top_products_per_warehouse", reports.top_products_per_warehouse, reports.TOP_PRODUCTS_PER_WAREHOUSE_SQL),
     ("customer_cohort_retention", reports.customer_cohort_retention, reports.CUSTOMER_COHORT_RETENTION_SQL),
