@@ -33,6 +33,12 @@ def line_position() -> Column:
     return F.struct(F.col(EXPORT_LINE), F.col("line_pos"))
 
 
+def row_position() -> Column:
+    """The export row of a line. Lines of one export row share every order-level value, so
+    for those values the first row is the first line; a plain long sorts cheaper than a struct."""
+    return F.col(EXPORT_LINE)
+
+
 def first_values(columns, position: Column) -> list[Column]:
     """Per column, the value of the earliest row (by position) where it is not null."""
     return [F.min_by(c, F.when(F.col(c).isNotNull(), position)).alias(c) for c in columns]
@@ -43,7 +49,7 @@ def first_per_order(lines: DataFrame) -> DataFrame:
 
     Values may come from different lines of the same order. NaN counts as a value.
     """
-    return lines.groupBy("order_id").agg(*first_values(ORDER_VALUE_COLUMNS, line_position()))
+    return lines.groupBy("order_id").agg(*first_values(ORDER_VALUE_COLUMNS, row_position()))
 
 
 def order_violation(config: LoadConfig = LoadConfig()) -> Column:
@@ -133,7 +139,7 @@ def screen_orders(lines: DataFrame, config: LoadConfig = LoadConfig(), materiali
     are checkpointed, so the steps of a load that read them do not redo the aggregation.
     `keys` can add grouping columns, to screen each order separately per load batch.
     """
-    position = line_position()
+    position = row_position()
     flagged = lines.withColumn("_line_rank", _rank_violation(line_violation(config)))
     orders = flagged.groupBy(*keys).agg(
         *first_values(ORDER_VALUE_COLUMNS, position),
@@ -179,15 +185,19 @@ def _new_members(incoming: DataFrame, stored: DataFrame, natural_key: str, key_c
 
 
 def customers_to_insert(accepted_lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """For each customer_id not stored, the whole (lat, long) row of its first line."""
-    position = line_position()
+    """For each customer_id not stored, the whole (lat, long) pair of its first line.
+
+    Both coordinates are taken from the customer's lowest export row, so the pair is never
+    mixed from two rows; `_first` is that export row.
+    """
+    position = row_position()
     firsts = accepted_lines.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.min_by(F.struct("customer_lat", "customer_long"), position).alias("_pair"),
+        F.min_by("customer_lat", position).alias("customer_lat"),
+        F.min_by("customer_long", position).alias("customer_long"),
         F.min(position).alias("_first"),
     )
     fresh = firsts.join(dim_customer.select("customer_id"), "customer_id", "left_anti")
-    return fresh.select("customer_id", F.col("_pair.customer_lat").alias("customer_lat"),
-                        F.col("_pair.customer_long").alias("customer_long"), "_first")
+    return fresh.select("customer_id", "customer_lat", "customer_long", "_first")
 
 
 def new_customers(accepted_lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -207,7 +217,7 @@ def new_warehouses(accepted_lines: DataFrame, dim_warehouse: DataFrame) -> DataF
     """Title-cased warehouse names not stored yet, keyed in order of first appearance."""
     firsts = accepted_lines.where(F.col("nearest_warehouse").isNotNull()).groupBy(
         F.col("nearest_warehouse").alias("warehouse_name")
-    ).agg(F.min(line_position()).alias("_first"))
+    ).agg(F.min(row_position()).alias("_first"))
     return _new_members(firsts, dim_warehouse, "warehouse_name", "warehouse_key", [])
 
 
@@ -215,7 +225,7 @@ def new_dates(accepted_lines: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Calendar days of lines not stored yet, with their parts and season."""
     firsts = accepted_lines.where(F.col("date").isNotNull()).groupBy(
         F.to_date("date").alias("full_date")
-    ).agg(F.min(line_position()).alias("_first"))
+    ).agg(F.min(row_position()).alias("_first"))
     parts = [expr.alias(name) for name, expr in date_parts(F.col("full_date")).items()]
     return _new_members(firsts, dim_date, "full_date", "date_key", parts)
 

@@ -144,7 +144,7 @@ def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     fresh = L.customers_to_insert(_accepted_lines(spark, tables_dir), stored)
     start = stored.agg(F.max("customer_key")).first()[0] or 0
     keyed = number_rows(fresh, [F.col("_first")], "customer_key", start=int(start))
-    return keyed.select("customer_id", F.col("_first")[EXPORT_LINE].alias("first_line"), "customer_key")
+    return keyed.select("customer_id", F.col("_first").alias("first_line"), "customer_key")
 
 
 def resume_interrupted_load(spark: SparkSession, tables_dir: str) -> DataFrame:
