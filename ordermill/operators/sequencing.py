@@ -48,7 +48,7 @@ def number_rows(df: DataFrame, order: list[Column | str], key_col: str, start: i
     parallel as described in the module docstring.
     """
     if row_count is not None and row_count <= single_task_limit(df):
-        ordered = df.coalesce(1).sortWithinPartitions(*order)
+        ordered = df.repartition(1).sortWithinPartitions(*order)
         key = (F.lit(start).cast("long") + F.monotonically_increasing_id() + F.lit(1)).alias(key_col)
         return ordered.select(*df.columns, key)
     ensure_checkpoint_dir(df.sparkSession)
