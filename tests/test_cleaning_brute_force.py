@@ -160,9 +160,56 @@ def test_clean_lines_match_plain_python(spark, folder):
     assert got == expected
 
 
-def test_customer_rank_from_exports_matches_plain_python(spark):
-    folder = os.path.join(data_dir(), "sf0.01")
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_customer_rank_from_exports_matches_plain_python(spark, name):
+    folder = os.path.join(data_dir(), name)
     rows = pq.read_table(os.path.join(folder, "order_exports.parquet")).to_pylist()
     expected = brute_force_rank(brute_force_clean(rows))
     got = sorted(tuple(r) for r in customer_rank_from_exports(spark, folder).collect())
     assert got == expected
+
+
+def accepted_orders(lines):
+    """Order id -> first values, for orders the load accepts (as in brute_force_rank)."""
+    orders, bad = {}, set()
+    for x in lines:
+        o = orders.setdefault(x["order_id"], {})
+        for k, v in x.items():
+            if o.get(k) is None and v is not None:
+                o[k] = v
+        if len(x["product_name"]) > 100:
+            bad.add(x["order_id"])
+    required = ["customer_id", "nearest_warehouse", "date", "delivery_charges", "coupon_discount", "order_total",
+                "is_expedited_delivery", "is_happy_customer"]
+    return {i: o for i, o in orders.items()
+            if i is not None and i not in bad and all(o.get(k) is not None for k in required)
+            and len(i) <= 20 and len(o["customer_id"]) <= 20 and len(o["nearest_warehouse"]) <= 50
+            and abs(money(o["order_total"])) < 10**8 and abs(money(o["delivery_charges"])) < 10**8}
+
+
+def test_incremental_keys_match_plain_python(spark):
+    from ordermill.plans import loading
+
+    folder = os.path.join(data_dir(), "sf0.01")
+    rows = pq.read_table(os.path.join(folder, "order_exports.parquet")).to_pylist()
+    lines = brute_force_clean(rows)
+    accepted = accepted_orders(lines)
+    stored_orders = pq.read_table(os.path.join(folder, "fact_orders.parquet")).to_pylist()
+    stored_ids = {o["order_id"] for o in stored_orders}
+    top = max(o["order_key"] for o in stored_orders)
+    new_ids = sorted(i for i in accepted if i not in stored_ids)
+    expected_orders = [(i, top + n + 1) for n, i in enumerate(new_ids)]
+    got_orders = sorted(tuple(r) for r in loading.inserted_order_keys(spark, folder).collect())
+    assert got_orders == expected_orders
+
+    stored_customers = pq.read_table(os.path.join(folder, "dim_customer.parquet")).to_pylist()
+    known = {c["customer_id"] for c in stored_customers}
+    top = max(c["customer_key"] for c in stored_customers)
+    first_seen = {}
+    for x in lines:
+        if x["order_id"] in accepted and x["customer_id"] is not None and x["customer_id"] not in known:
+            first_seen.setdefault(x["customer_id"], x["export_line"])
+    ordered = sorted(first_seen.items(), key=lambda kv: kv[1])
+    expected_customers = sorted((c, line, top + n + 1) for n, (c, line) in enumerate(ordered))
+    got_customers = sorted(tuple(r) for r in loading.assign_surrogate_keys(spark, folder).collect())
+    assert got_customers == expected_customers
