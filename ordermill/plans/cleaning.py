@@ -18,7 +18,7 @@ from ordermill.operators import profiling as P
 from ordermill.operators.validation import export_problems
 from ordermill.plans.common import exports, raw_exports
 from ordermill.schemas import CLEAN_LINE_TYPES, EXPORT_LINE
-from ordermill.session import new_work_dir
+from ordermill.session import new_work_dir, run_concurrently
 from ordermill.sources.csv_lines import read_lines_csv, write_lines_csv
 
 
@@ -45,15 +45,21 @@ def run_cleaning(exports_df: DataFrame, folder: str, config: CleaningConfig = Cl
     tagged = C.tagged_rows(exports_df, config).checkpoint(eager=True)
     stages = C.clean_stages(exports_df, config, tagged=tagged)
     out = folder.rstrip("/")
+    outputs = {
+        "quarantine": stages.quarantine(),
+        "clean_lines": stages.clean,
+    }
     if reports:
-        P.profile_shape({"order_exports": exports_df}).write.mode("overwrite").parquet(f"{out}/profile_shape")
-        P.profile_schema(spark, {"order_exports": exports_df}).write.mode("overwrite").parquet(f"{out}/profile_schema")
-        P.profile_nulls(exports_df, "raw").write.mode("overwrite").parquet(f"{out}/profile_nulls")
-        P.profile_duplicates(exports_df).write.mode("overwrite").parquet(f"{out}/profile_duplicates")
-        C.inconsistent_orders(stages).write.mode("overwrite").parquet(f"{out}/inconsistent_orders")
-        stages.audit().write.mode("overwrite").parquet(f"{out}/cleaning_audit")
-    stages.quarantine().write.mode("overwrite").parquet(f"{out}/quarantine")
-    stages.clean.write.mode("overwrite").parquet(f"{out}/clean_lines")
+        outputs.update({
+            "profile_shape": P.profile_shape({"order_exports": exports_df}),
+            "profile_schema": P.profile_schema(spark, {"order_exports": exports_df}),
+            "profile_nulls": P.profile_nulls(exports_df, "raw"),
+            "profile_duplicates": P.profile_duplicates(exports_df),
+            "inconsistent_orders": C.inconsistent_orders(stages),
+            "cleaning_audit": stages.audit(),
+        })
+    run_concurrently([lambda df=df, name=name: df.write.mode("overwrite").parquet(f"{out}/{name}")
+                      for name, df in outputs.items()])
     clean = spark.read.parquet(f"{out}/clean_lines")
     return CleaningOutputs(folder=out, clean=clean, stages=stages)
 

@@ -58,3 +58,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder under the checkpoint folder for one run's written tables."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/ordermill-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(actions, max_workers: int = 4) -> list:
+    """Run independent Spark actions from several driver threads, so their stages can share
+    the cluster instead of queueing one job behind another; re-raises the first failure."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    actions = list(actions)
+    if len(actions) <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = [pool.submit(action) for action in actions]
+        return [future.result() for future in futures]
