@@ -45,3 +45,16 @@ def test_streamed_late_row_counts_equal_batch_counts(spark, sf001):
         F.count(F.lit(1)).alias("rows"), F.count("late").alias("late_rows"),
         F.count_if(F.col("date_status") != "ok").alias("bad_dates")).collect()}
     assert got == expected
+
+
+def test_audit_sample_rate_per_warehouse(spark, sf001):
+    sample = reports.sample_orders_for_audit(spark, sf001).cache()
+    star = stored_star(spark, sf001)
+    sizes = {r.warehouse_name: r.n for r in star.fact_orders.join(star.dim_warehouse, "warehouse_key")
+             .groupBy("warehouse_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    drawn = {r.warehouse_name: r.n for r in sample.groupBy("warehouse_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for name, n in sizes.items():
+        assert abs(drawn.get(name, 0) - 0.01 * n) <= 4 * (0.01 * n) ** 0.5 + 2
+    assert sample.select("order_key").distinct().count() == sample.count()
+    assert sample.join(star.fact_orders, ["order_key", "order_id", "order_total"], "left_anti").count() == 0
+    sample.unpersist()
