@@ -213,3 +213,60 @@ def test_incremental_keys_match_plain_python(spark):
     expected_customers = sorted((c, line, top + n + 1) for n, (c, line) in enumerate(ordered))
     got_customers = sorted(tuple(r) for r in loading.assign_surrogate_keys(spark, folder).collect())
     assert got_customers == expected_customers
+
+
+def canonical(rows):
+    """Rows as comparable tuples (NaN spelled out), in a fixed order that tolerates nulls."""
+    return sorted((tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r) for r in rows), key=repr)
+
+
+def kept_rows(rows):
+    """Rows kept by whole-row deduplication after the date parse and review fill."""
+    kept = {}
+    for r in rows:
+        r = {k: null_token(v) for k, v in r.items()}
+        when = None if r["date"] is None else parse_date(r["date"])
+        if when is None:
+            continue
+        r["date"] = when
+        if r["latest_customer_review"] is None:
+            r["latest_customer_review"] = "No review"
+        content = tuple((k, v) for k, v in sorted(r.items()) if k not in ("export_line", "exported_at"))
+        if content not in kept or kept[content]["export_line"] > r["export_line"]:
+            kept[content] = r
+    return list(kept.values())
+
+
+def test_order_id_conflicts_match_plain_python(spark, odd):
+    from ordermill.plans import quality
+
+    rows = pq.read_table(os.path.join(odd, "order_exports.parquet")).to_pylist()
+    groups = {}
+    for r in kept_rows(rows):
+        groups.setdefault(r["order_id"], []).append(r)
+    expected = [
+        (i, len(g), len({None if r["nearest_warehouse"] is None else r["nearest_warehouse"].title() for r in g}
+                        - {None}),
+         len({r["order_total"] for r in g if r["order_total"] is not None}),
+         len({r["latest_customer_review"] for r in g}))
+        for i, g in groups.items() if len(g) > 1]
+    assert canonical(quality.order_id_conflicts(spark, odd).collect()) == canonical(expected)
+
+
+def test_customer_coordinate_conflicts_match_plain_python(spark, odd):
+    from ordermill.plans import quality
+
+    rows = pq.read_table(os.path.join(odd, "order_exports.parquet")).to_pylist()
+    stored = {c["customer_id"]: (c["customer_lat"], c["customer_long"])
+              for c in pq.read_table(os.path.join(odd, "dim_customer.parquet")).to_pylist()}
+    per_customer = {}
+    for r in sorted(rows, key=lambda x: x["export_line"]):
+        date = null_token(r["date"])
+        if date is None or parse_date(date) is None:
+            continue
+        if r["customer_lat"] is None or r["customer_long"] is None:
+            continue
+        per_customer.setdefault(null_token(r["customer_id"]), []).append((r["customer_lat"], r["customer_long"]))
+    expected = [(c, len(set(pairs)), pairs[0][0], pairs[0][1], *stored.get(c, (None, None)))
+                for c, pairs in per_customer.items() if len(set(pairs)) >= 2]
+    assert canonical(quality.customer_coordinate_conflicts(spark, odd).collect()) == canonical(expected)
