@@ -60,9 +60,11 @@ def write_table(df: DataFrame, folder: str, name: str, mode: str = "append") ->
 
 
 def copy_star(star: Star, folder: str) -> None:
-    """Write every table of a star to a folder, replacing what is there."""
-    for name, df in star.tables().items():
-        write_table(df, folder, name, mode="overwrite")
+    """Write every table of a star to a folder, replacing what is there (tables side by side)."""
+    from ordermill.session import run_concurrently
+
+    run_concurrently([lambda name=name, df=df: write_table(df, folder, name, mode="overwrite")
+                      for name, df in star.tables().items()])
 
 
 def register_star_views(star: Star, prefix: str = "") -> None:
