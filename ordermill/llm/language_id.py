@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
-from ordermill.llm.texts import bounded, id_and_text, id_type, in_fold, read_documents
+from ordermill.llm.texts import bounded, in_fold, read_documents
 
 UNKNOWN = "und"
 #: n-grams of one to three characters share this many hashed features.
@@ -128,11 +128,8 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Document frequencies count every such row. The classifier learns from about max_training_docs
     of them, chosen by a hash of id and text, in one task.
     """
-    labelled = id_and_text(docs, id_col, text_col).select("id", "text") if lang_col not in docs.columns else docs.select(
-        F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text"),
-        F.col(f"`{lang_col}`").cast("string").alias("lang")).where("lang is not null")
-    if "lang" not in labelled.columns:
-        return None
+    labelled = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text"),
+                           F.col(f"`{lang_col}`").cast("string").alias("lang")).where("lang is not null")
     frequencies, total = document_frequencies(labelled.select("id", "text"))
     if not total:
         return None
@@ -163,34 +160,31 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return None
 
 
-def has_letter(text: Column) -> Column:
-    return text.rlike(r"\p{L}")
-
-
-def predict_languages(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """One row (id_col, lang_pred, score) for each row of docs; score is the calibrated probability.
+def language_of(text: Column, model: LanguageModel | None) -> Column:
+    """A struct (lang_pred, score) for each text; score is the calibrated probability.
 
     A text that is null, empty or without any letter is 'und' with score 0, as is every text
     where there was nothing to learn from.
     """
-    schema = StructType([StructField(id_col, id_type(docs, id_col)), StructField("lang_pred", StringType()),
-                         StructField("score", DoubleType())])
+    if model is None:
+        return F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            names, best = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)
-            if model:
-                features, offsets = ngram_features(batch.column(1).to_pylist())
-                sums = np.stack([np.add.reduceat(model.weights[:, c][features], offsets[:-1], dtype=np.float64)
-                                 for c in range(len(model.languages))], axis=1)
-                odds = softmax((sums / np.diff(offsets)[:, None] + model.bias) / model.temperature)
-                lettered = batch.column(2).to_numpy(zero_copy_only=False)
-                best = np.where(lettered, odds.max(axis=1), 0.0)
-                names = [model.languages[i] if known else UNKNOWN for i, known in zip(odds.argmax(axis=1), lettered)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(best)], names=schema.names)
+    @F.arrow_udf("struct<lang_pred:string,score:double>")
+    def predict(texts: pa.Array) -> pa.Array:
+        names, scores = [], []
+        for batch in bounded([pa.RecordBatch.from_arrays([texts, texts], names=["id", "text"])]):
+            features, offsets = ngram_features(batch.column(1).to_pylist())
+            sums = np.stack([np.add.reduceat(weights[features], offsets[:-1], dtype=np.float64) for weights in model.weights.T.copy()], axis=1)
+            odds = softmax((sums / np.diff(offsets)[:, None] + model.bias) / model.temperature)
+            names += [model.languages[i] for i in odds.argmax(axis=1)]
+            scores += odds.max(axis=1).tolist()
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang_pred", "score"])
 
-    return id_and_text(docs, id_col, text_col).withColumn("lettered", has_letter(F.col("text"))).mapInArrow(predict, schema)
+    known = F.coalesce(text.cast("string"), F.lit(""))
+    predicted = predict(known)
+    lettered = known.rlike(r"\p{L}")
+    return F.struct(F.when(lettered, predicted["lang_pred"]).otherwise(UNKNOWN).alias("lang_pred"),
+                    F.when(lettered, predicted["score"]).otherwise(0.0).alias("score"))
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
@@ -198,4 +192,5 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_documents(spark, tables)
     held_out = in_fold(F.col("doc_id"), 5, 0)
     model = fit_languages(docs.where(~held_out))
-    return predict_languages(docs, model).withColumn("held_out", held_out)
+    return docs.select("doc_id", held_out.alias("held_out"), language_of(F.col("text"), model).alias("found")).select(
+        "doc_id", "held_out", "found.*")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from ordermill.llm.graphs import connected_components
-from ordermill.llm.rolling import StretchHasher, mixed
-from ordermill.llm.texts import bounded, id_and_text, read_documents, utf8_bytes
+from ordermill.llm.rolling import StretchHasher, mixed, word_hashes
+from ordermill.llm.texts import bounded, id_and_text, read_documents
 from ordermill.session import new_work_dir
 
 WHITE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
@@ -29,15 +29,7 @@ def shingles(texts: pa.Array, size: int, hasher: StretchHasher) -> tuple[np.ndar
 
     Words are lower-cased and end at ASCII white space. A text of fewer words has one run of all.
     """
-    texts = pa.array([text.lower() for text in texts.to_pylist()], pa.string())
-    data, offsets = utf8_bytes(texts)
-    inside = np.concatenate([[False], ~WHITE[data], [False]])
-    inside_next, edge = inside[1:], np.zeros(len(data) + 1, bool)
-    edge[offsets] = True  # a word ends with its text
-    starts = np.flatnonzero(inside_next & (~inside[:-1] | edge))
-    ends = np.flatnonzero(inside[:-1] & (~inside_next | edge))
-    words = hasher.read(data).hash(starts, ends)
-    first = np.searchsorted(starts, offsets)  # each text's first word
+    words, first = word_hashes(texts, WHITE, hasher)
     counts = np.diff(first)
     runs = np.where(counts > 0, np.maximum(counts - size + 1, 1), 0)
     begin = np.concatenate([[0], np.cumsum(runs)])
@@ -174,6 +166,17 @@ def join_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.when(F.col("worded"), F.col("n_links")).otherwise(0).alias("n_links"))
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """docs with one document of each class, the one with the smallest id; takes the join's options.
+
+    Of rows that repeat an id and text one stays. Rows with a null id stay unless their class has
+    another id.
+    """
+    classes = join_near_duplicates(docs, id_col, text_col, **options)
+    first = classes.where(F.col("class_id").eqNullSafe(F.col(f"`{id_col}`"))).select(F.col("class_id").alias("first_id")).distinct()
+    return docs.join(first, docs[id_col].eqNullSafe(first["first_id"]), "left_semi").dropDuplicates([id_col, text_col])
+
+
 def document_classes(spark: SparkSession, tables: str) -> DataFrame:
     """The class of near-duplicates of every document, and with how many others it is linked."""
     return join_near_duplicates(read_documents(spark, tables))

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+
+from ordermill.llm.texts import utf8_bytes
 
 BASE = 0x9E3779B97F4A7C15
 #: A random number for each byte value; the seed fixes the hashes for good.
@@ -42,3 +45,17 @@ def mixed(values: np.ndarray) -> np.ndarray:
     """Spread each value's bits over all 64, one to one."""
     values = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     return values ^ values >> np.uint64(32)
+
+
+def word_hashes(texts: pa.Array, separators: np.ndarray, hasher: StretchHasher) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all lower-cased words of the texts, and the place at which each text's begin.
+
+    separators tells for each byte value whether it parts words.
+    """
+    data, offsets = utf8_bytes(pa.array([text.lower() for text in texts.to_pylist()], pa.string()))
+    inside = np.concatenate([[False], ~separators[data], [False]])
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True  # words end with their text
+    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
+    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
+    return hasher.read(data).hash(starts, ends), np.searchsorted(starts, offsets)
