@@ -27,6 +27,8 @@ SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 BLOCK = 32
 #: Words more frequent than this tell nothing about a passage.
 TOO_FREQUENT = 1 / 1000
+#: Rows of the sketch that stands for all passages of the corpus.
+SKETCH = 64
 
 
 class Vocabulary:
@@ -52,11 +54,6 @@ class Vocabulary:
         return found
 
 
-def summed(partial: DataFrame, dtype: str) -> np.ndarray:
-    """Add up one array for each task, in a tree over the cluster."""
-    return partial.rdd.map(lambda row: np.frombuffer(row[0], dtype)).treeReduce(np.add, depth=3)
-
-
 def block_places(texts: pa.Array, vocabulary: Vocabulary, hasher: StretchHasher):
     """Words, their places in the vocabulary, the block each is in, each text's first word, each block's text."""
     words, first = word_hashes(texts, SEPARATORS, hasher)
@@ -92,7 +89,7 @@ def leak_columns(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     is enough; from `paraphrase` on the answer must be there too: answer_col, or else the item's last
     sentence. Null and empty texts and items, and items of frequent words alone, match nothing.
     Repeated items each match. The benchmark is read to the driver and taken in blocks of
-    items_at_once; for each block two passes over docs find the latent space, and a third searches.
+    items_at_once; for each block one pass over docs finds the latent space, and a second searches.
     """
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     answer = F.col(f"`{answer_col}`") if answer_col else F.lit(None)
@@ -132,14 +129,22 @@ def searcher(texts: DataFrame, items: list, kind: StructType, least_cosine: floa
     vocabulary = Vocabulary(words)
     size = len(vocabulary.words)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, counts = StretchHasher(), np.zeros(size + 1, np.int64)
+    # One pass counts the words and sketches the row space of all passages: each block of words is added,
+    # with a random sign, to one of a few rows. Columns get their words' weights afterwards.
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, sums = StretchHasher(), np.zeros((SKETCH + 1, size + 1))
         for batch in bounded(batches):
-            counts += np.bincount(vocabulary.places(word_hashes(batch.column(1), SEPARATORS, hasher)[0]), minlength=size + 1)
-        yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()])], names=["sum"])
-
-    sums = StructType([StructField("sum", BinaryType())])
-    counts = summed(texts.mapInArrow(count, sums), "i8") + np.bincount(vocabulary.places(words), minlength=size + 1)
+            words, place, block, _, text = block_places(batch.column(1), vocabulary, hasher)
+            if len(words):
+                sums[-1] += np.bincount(place, minlength=size + 1)
+                chance = words[np.flatnonzero(np.diff(block, prepend=-1))][block]  # a block's first word decides
+                row, sign = (chance % np.uint64(SKETCH)).astype(np.int64), 1.0 - 2 * (chance >> np.uint64(63)).astype(float)
+                sums[:-1] += np.bincount(row * (size + 1) + place, sign, SKETCH * (size + 1)).reshape(SKETCH, -1)
+        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()])], names=["sum"])
+
+    sums = texts.mapInArrow(sketch, StructType([StructField("sum", BinaryType())]))
+    sums = sums.rdd.map(lambda row: np.frombuffer(row[0])).treeReduce(np.add, depth=3).reshape(SKETCH + 1, size + 1)
+    counts = sums[-1] + np.bincount(vocabulary.places(words), minlength=size + 1)
     share = counts / counts.sum()
     weight = np.where(share[:size] > TOO_FREQUENT, 0, -np.log(np.maximum(share[:size], 1e-300)))
     other = float(weight[weight > 0].mean()) if weight.any() else 1.0  # words that the benchmark lacks weigh as its average
@@ -158,42 +163,28 @@ def searcher(texts: DataFrame, items: list, kind: StructType, least_cosine: floa
     if not len(rows):
         return None
 
-    # A sketch of the decomposition: passages' Gram matrix times random directions, in one pass.
-    directions = np.random.default_rng(3).standard_normal((size, len(rows) + 32)).astype(np.float32)
-
-    def block_sums(place: np.ndarray, block: np.ndarray, blocks: int, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per block with telling words the weighted sum of their values; those words and their blocks."""
-        telling = np.flatnonzero(weights[place] * (place < size))
-        place, block = place[telling], block[telling]
-        starts = np.flatnonzero(np.diff(block, prepend=-1))
-        total = np.zeros((blocks, values.shape[1]), np.float32)
-        if len(starts):
-            total[block[starts]] = np.add.reduceat(values[place], starts, axis=0)
-        return total, place, block
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, product = StretchHasher(), np.zeros((size, directions.shape[1]), np.float32)
-        weighted = directions * weights[:size, None]
-        for batch in bounded(batches):
-            _, place, block, _, text = block_places(batch.column(1), vocabulary, hasher)
-            seen, place, block = block_sums(place, block, len(text), weighted)
-            order = np.argsort(place, kind="stable")
-            starts = np.flatnonzero(np.diff(place[order], prepend=-1))
-            if len(starts):
-                product[place[order][starts]] += np.add.reduceat(seen[block[order]], starts, axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array([(product * weights[:size, None]).tobytes()])], names=["sum"])
-
-    corpus = summed(texts.mapInArrow(sketch, sums), "f4").reshape(directions.shape)
-    corpus = corpus / max(1e-9, np.linalg.norm(corpus, 2))
-    own = rows.T @ (rows @ directions)
     # The benchmark weighs ten times the corpus, so that an item which the corpus holds once isn't lost.
-    basis = np.linalg.qr(10 * own / np.linalg.norm(own, 2) + corpus)[0]
-    latent = ((rows @ basis) @ basis.T).T.astype(np.float32) * weights[:size, None]  # of a word in each passage
+    corpus = sums[:-1, :size] * weight
+    corpus /= max(1e-9, np.linalg.norm(corpus, 2))
+    directions = np.linalg.svd(np.concatenate([10 * rows / np.linalg.norm(rows, 2), corpus]), full_matrices=False)[2]
+    directions = directions[: len(rows) + SKETCH // 2]
+    latent = (rows @ directions.T) @ directions  # each passage as the latent space sees it
+    latent[np.abs(latent) < 0.05 * np.abs(latent).max(axis=1, keepdims=True)] = 0
+    word, passage_of = np.nonzero(latent.T)
+    strength = latent.T[word, passage_of] * weight[word]
+    begins = np.searchsorted(word, np.arange(size + 2))  # of each word's passages; a word not in the vocabulary has none
+
+    def likenesses(place: np.ndarray, block: np.ndarray, blocks: int) -> np.ndarray:
+        """blocks x passages: inner products, summed over the few passages that each word belongs to."""
+        each = begins[place + 1] - begins[place]
+        entry = np.arange(each.sum()) + np.repeat(begins[place] - np.cumsum(each) + each, each)
+        return np.bincount(np.repeat(block, each) * len(rows) + passage_of[entry], strength[entry],
+                           blocks * len(rows)).reshape(blocks, len(rows))
 
     def matches(batch: pa.RecordBatch, hasher: StretchHasher) -> list[list[dict]]:
         words, place, block, first, text = block_places(batch.column(1), vocabulary, hasher)
         found: list[dict[int, dict]] = [{} for _ in range(batch.num_rows)]
-        likeness = block_sums(place, block, len(text), latent)[0]
+        likeness = likenesses(place, block, len(text))
         energy = np.bincount(block, weights[place] ** 2, len(text))
         follows = np.flatnonzero(text[1:] == text[:-1])  # a window goes on into its text's next block
         likeness[follows] += likeness[follows + 1]
