@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ordermill.llm.rolling import StretchHasher, mixed
+from ordermill.llm.sieve import sieve
 from ordermill.llm.texts import bounded, id_and_text, id_type, read_documents, utf8_bytes
 from ordermill.session import new_work_dir
 
@@ -83,67 +84,61 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int,
 
 
 def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400,
-                          gram: int = 128, with_text: bool = True) -> DataFrame:
+                          gram: int = 256, with_text: bool = True) -> DataFrame:
     """One row for each row of docs: (id_col, n_bytes, n_removed, n_spans, kept_sha256[, kept]).
 
     Each byte goes that lies in a string of `length` bytes which also starts elsewhere, in the same
     text or another. kept is what remains, as binary: a cut may split a character. Null and empty
-    texts have 0 bytes. Rows that repeat an id and text count as one text; a null id is one like others.
+    texts have 0 bytes. A repeated row counts as another text; null ids are kept like others.
     """
     spark = docs.sparkSession
-    kind = id_type(docs, id_col)
     texts = id_and_text(docs, id_col, text_col).withColumn("digest", F.xxhash64("text"))
-    place = [StructField("id", kind), StructField("digest", LongType())]
 
     def saved(frame: DataFrame, name: str) -> DataFrame:
         path = new_work_dir(spark, name)
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
-    run_schema = StructType([*place, StructField("anchor", LongType()), StructField("whole", LongType()),
+    run_schema = StructType([*(StructField(c, LongType()) for c in ("digest", "anchor", "whole")),
                              StructField("first", IntegerType()), StructField("last", IntegerType())])
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = StretchHasher()
         for batch in bounded(batches):
             owner, anchor, whole, first, last = anchored_runs(*utf8_bytes(batch.column(1)), length, gram, hasher)
-            rows = pa.array(owner, pa.int64())
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(rows), batch.column(2).take(rows), pa.array(anchor), pa.array(whole),
-                pa.array(first, pa.int32()), pa.array(last, pa.int32())], names=run_schema.names)
-
-    runs = saved(texts.mapInArrow(sample, run_schema), "suffix-runs")
-    one = F.struct("id", "digest", "first", "last")
-    kinds = saved(runs.groupBy("anchor", "whole").agg(F.min(one).alias("one"), F.max(one).alias("other")), "suffix-buckets")
-    settled = runs.join(kinds.where("one != other").select("anchor", "whole"), ["anchor", "whole"])
-    mixed_anchors = kinds.groupBy("anchor").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a != b")
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner, pa.int64())), pa.array(anchor), pa.array(whole),
+                                              pa.array(first, pa.int32()), pa.array(last, pa.int32())], names=run_schema.names)
+
+    sampled = saved(texts.select("digest", "text").mapInArrow(sample, run_schema), "suffix-runs")
+    shared = sieve(sampled.groupBy("anchor").count().where("count > 1").select("anchor"))
+    runs = saved(sampled.where(shared(F.col("anchor"))), "suffix-shared-runs")
+    kinds = saved(runs.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct("digest", "first", "last")).alias("one")),
+                  "suffix-buckets")
+    settled = runs.join(kinds.where("n > 1").select("anchor", "whole"), ["anchor", "whole"])
+    differing = kinds.groupBy("anchor").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a != b")
     # One run stands for its equals: whatever it shares with a different run, they share too.
-    unsettled = kinds.join(mixed_anchors.select("anchor"), "anchor").groupBy("one.id", "one.digest").agg(
-        F.collect_list(F.struct("one.first", "one.last")).alias("runs"))
-    string_schema = StructType([*place, StructField("string", LongType()), StructField("first", IntegerType())])
+    unsettled = saved(kinds.join(differing.select("anchor"), "anchor").groupBy(F.col("one.digest").alias("of")).agg(
+        F.collect_list(F.struct("one.first", "one.last")).alias("runs")), "suffix-unsettled")
+    string_schema = StructType([StructField("digest", LongType()), StructField("string", LongType()), StructField("first", IntegerType())])
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = StretchHasher()
         for batch in bounded(batches):
-            for row, spans in enumerate(batch.column(3).to_pylist()):
+            for row, spans in enumerate(batch.column(2).to_pylist()):
                 data, _ = utf8_bytes(batch.column(1).slice(row, 1))
                 strings = refine(gram_buckets(data, gram, hasher), gram, length)
                 at = np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans])
-                same = pa.array(np.full(len(at), row))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(same), batch.column(2).take(same),
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.full(len(at), row))),
                                                   pa.array(strings[at].view(np.int64)), pa.array(at, pa.int32())], names=string_schema.names)
 
-    def with_lists(lists: DataFrame, column: str, how: str) -> DataFrame:
-        same = texts["id"].eqNullSafe(lists["id"]) & (texts["digest"] == lists["digest"])
-        return texts.join(lists, same, how).select(texts["id"], "text", texts["digest"], column)
-
-    strings = saved(with_lists(unsettled, "runs", "inner").mapInArrow(single, string_schema), "suffix-strings")
-    where = F.struct("id", "digest", "first")
-    twice = strings.groupBy("string").agg(F.min(where).alias("one"), F.max(where).alias("other")).where("one != other")
-    covered = settled.select("id", "digest", "first", "last").union(
-        strings.join(twice.select("string"), "string").selectExpr("id", "digest", "first", "first as last"))
-    spans = covered.groupBy("id", "digest").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    kept_schema = StructType([StructField(id_col, kind), *(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")),
+    sought = texts.where(sieve(unsettled.select("of"))(F.col("digest"))).join(unsettled, F.col("digest") == F.col("of"))
+    strings = saved(sought.select("digest", "text", "runs").mapInArrow(single, string_schema), "suffix-strings")
+    twice = saved(strings.groupBy("string").count().where("count > 1").select("string"), "suffix-repeated")
+    repeated = strings.where(sieve(twice)(F.col("string"))).join(twice, "string")
+    spans = saved(settled.select("digest", "first", "last").union(repeated.selectExpr("digest", "first", "first as last")).groupBy(
+        F.col("digest").alias("of")).agg(F.collect_set(F.struct("first", "last")).alias("spans")), "suffix-spans")
+    copied = texts.groupBy(F.col("digest").alias("copy")).count().where("count > 1").select("copy")
+    kept_schema = StructType([StructField(id_col, id_type(docs, id_col)), *(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")),
                               StructField("kept_sha256", StringType())])
     if with_text:
         kept_schema = kept_schema.add("kept", "binary")
@@ -151,20 +146,27 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             rows = []
-            for row in range(batch.num_rows):
+            for row, (size, digest, copied) in enumerate(zip(*(batch.column(i).to_pylist() for i in (2, 3, 5)))):
                 data, _ = utf8_bytes(batch.column(1).slice(row, 1))
                 n_spans, rest = 0, data
-                if batch.column(3)[row].is_valid:
-                    found = batch.column(3)[row].values
-                    begins, ends = (np.bincount(found.field(i).to_numpy(zero_copy_only=False) + i * length, minlength=len(data) + 1)
+                if copied and size >= length:
+                    n_spans, rest = 1, data[:0]
+                elif batch.column(4)[row].is_valid:
+                    found = batch.column(4)[row].values
+                    begins, ends = (np.bincount(found.field(i).to_numpy(zero_copy_only=False) + i * length, minlength=size + 1)
                                     for i in (0, 1))
                     gone = np.cumsum(begins - ends)[:-1] > 0
                     n_spans, rest = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)), data[~gone]
                 rest = rest.tobytes()
-                rows.append((len(data), len(data) - len(rest), n_spans, hashlib.sha256(rest).hexdigest(), *([rest] if with_text else [])))
+                rows.append((size, size - len(rest) if n_spans else 0, n_spans, hashlib.sha256(rest).hexdigest() if n_spans else digest,
+                             *([rest] if with_text else [])))
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows))], names=kept_schema.names)
 
-    return with_lists(spans, "spans", "left").mapInArrow(remove, kept_schema)
+    # Texts that lose nothing needn't move: their size and digest are enough.
+    moved = F.col("text") if with_text else F.when(sieve(spans.select("of"))(F.col("digest")), F.col("text")).otherwise("")
+    every = texts.select("id", moved.alias("text"), F.octet_length("text").cast("long").alias("size"), F.sha2("text", 256).alias("sha"), "digest")
+    return every.join(spans, F.col("digest") == F.col("of"), "left").join(copied, F.col("digest") == F.col("copy"), "left").select(
+        "id", "text", "size", "sha", "spans", F.isnotnull("copy").alias("copied")).mapInArrow(remove, kept_schema)
 
 
 def documents_without_repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
