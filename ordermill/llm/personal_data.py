@@ -198,7 +198,7 @@ def in_order(spans: Column) -> Column:
     ranked = F.transform(spans, lambda s: F.struct(
         F.coalesce(F.nullif(F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]), F.lit(0)), F.lit(99)).alias("rank"),
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
-    return F.array_sort(ranked)
+    return F.sort_array(ranked)
 
 
 def documents_with_personal_data(spark: SparkSession, tables: str) -> DataFrame:
@@ -216,7 +216,7 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     found = find_personal_data(docs, text_col)
     text = F.col("row").getField(text_col)
-    spans = F.array_sort(F.transform(F.concat(*KINDS, "added"), lambda s: F.struct(
+    spans = F.sort_array(F.transform(F.concat(*KINDS, "added"), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
     def mask(done: Column, span: Column) -> Column:

@@ -29,7 +29,7 @@ def duplicate_lines(text: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """How many words lie in windows of three words that the text has twice or more."""
     def covered(windows: Column) -> Column:
-        placed = F.array_sort(F.transform(windows, lambda value, i: F.struct(value.alias("value"), i.alias("at"))))
+        placed = F.sort_array(F.transform(windows, lambda value, i: F.struct(value.alias("value"), i.alias("at"))))
         twice = let(placed, lambda p: F.filter(p, lambda x, i: (
             ((i > 0) & (x["value"] == F.get(p, i - 1)["value"])) | F.coalesce(x["value"] == F.get(p, i + 1)["value"], F.lit(False)))))
         return F.size(F.array_distinct(F.flatten(F.transform(twice, lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2)))))
@@ -51,7 +51,8 @@ def log_ratios(texts: DataFrame, trusted: DataFrame) -> list[float]:
 
     texts has id and text, trusted has the ids of the trusted ones. Both counts are smoothed by 1.
     """
-    marked = texts.join(trusted.select("id").distinct().withColumn("trusted", F.lit(1)), "id", "left")
+    # There can be as many trusted ids as texts, so neither side is ever broadcast.
+    marked = texts.join(trusted.select("id").distinct().withColumn("trusted", F.lit(1)).hint("merge"), "id", "left")
     ngrams = marked.select("trusted", F.explode(let(words_of(F.col("text")), hashed_ngrams)).alias("bucket"))
     counts = {row.bucket: row for row in ngrams.groupBy("bucket").agg(
         F.count("*").alias("n"), F.count("trusted").alias("of_trusted")).collect()}  # BUCKETS rows at most
