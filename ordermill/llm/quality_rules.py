@@ -13,6 +13,7 @@ from ordermill.llm.texts import id_and_text, read_documents
 WHITE = " \t\n\x0b\x0c\r"
 #: Hashed n-grams share this many counts.
 BUCKETS = 1 << 15
+PRIOR = 1000
 
 
 def words_of(text: Column) -> Column:
@@ -40,27 +41,29 @@ def repeated_words(words: Column) -> Column:
 
 
 def hashed_ngrams(words: Column) -> Column:
-    """Buckets of all words and all pairs of neighbouring words."""
-    return F.concat(F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")),
-                    F.transform(F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0))),
-                                lambda word, i: F.pmod(F.xxhash64(words[i], word), F.lit(BUCKETS)).cast("int")))
+    """Buckets of all words and all pairs of neighbouring words; the first word pairs with nothing."""
+    def bucket(*parts: Column) -> Column:
+        return F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
+
+    return F.flatten(F.transform(words, lambda word, i: F.array(bucket(word), bucket(F.get(words, i - 1), word))))
 
 
 def log_ratios(texts: DataFrame, trusted: DataFrame) -> list[float]:
     """For each bucket, the log of its share of the trusted texts' n-grams over its share of all.
 
-    texts has id and text, trusted has the ids of the trusted ones. Both counts are smoothed by 1.
+    texts has id and text, trusted has the ids of the trusted ones. Their share is smoothed by PRIOR
+    n-grams that are spread as in all texts, so little evidence gives ratios near 0.
     """
     # There can be as many trusted ids as texts, so neither side is ever broadcast.
     marked = texts.join(trusted.select("id").distinct().withColumn("trusted", F.lit(1)).hint("merge"), "id", "left")
     ngrams = marked.select("trusted", F.explode(let(words_of(F.col("text")), hashed_ngrams)).alias("bucket"))
     counts = {row.bucket: row for row in ngrams.groupBy("bucket").agg(
         F.count("*").alias("n"), F.count("trusted").alias("of_trusted")).collect()}  # BUCKETS rows at most
-    everything = sum(row.n for row in counts.values()) + BUCKETS
-    target = sum(row.of_trusted for row in counts.values()) + BUCKETS
+    everything, target = (sum(row[column] for row in counts.values()) for column in ("n", "of_trusted"))
     ratios = [0.0] * BUCKETS
     for bucket, row in counts.items():
-        ratios[bucket] = math.log((row.of_trusted + 1) / target) - math.log((row.n + 1) / everything)
+        share = row.n / everything
+        ratios[bucket] = math.log((row.of_trusted + PRIOR * share) / (target + PRIOR) / share)
     return ratios
 
 
@@ -71,7 +74,7 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_
     A text fails the base rules with under 50 words or with over half of its words in repeated
     windows; null and empty texts do. Of the others those are kept whose mean log ratio is at
     least least_ratio: below it, a text is made of what the trusted texts (ids in trusted, null
-    ids ignored) lack. Without trusted texts, every ratio is about 0. Repeated rows are judged each.
+    ids ignored) lack. Without trusted texts, every ratio is 0. Repeated rows are judged each.
     """
     texts = id_and_text(docs, id_col, text_col)
     ratios = log_ratios(texts, trusted.select(F.col(f"`{id_col}`").alias("id")))
