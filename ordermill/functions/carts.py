@@ -17,8 +17,8 @@ QUOTED = r"""'[^'\\]*'|"[^"\\]*\""""
 NUMBER_TOKEN = r"[-+]?\d+(?:\.\d*)?"
 # One cart entry; group 1 is the quoted name, group 2 the quantity token.
 CART_ITEM = rf"[(\[]\s*({QUOTED})\s*,\s*({QUOTED}|{NUMBER_TOKEN}|None)\s*,?\s*[)\]]"
-# A whole cart: entries separated by commas, an optional trailing comma, white space between tokens.
-CART = rf"^\s*\[\s*(?:{CART_ITEM}\s*(?:,\s*|(?=\])))*\]\s*$"
+# Stands for an entry while the text around the entries is checked.
+ENTRY = "\x01"
 
 
 def _strip_quotes(token: Column) -> Column:
@@ -27,8 +27,16 @@ def _strip_quotes(token: Column) -> Column:
 
 
 def cart_is_valid(cart: Column) -> Column:
-    """True when the text is a cart under the grammar; false for null and for any other text."""
-    return F.coalesce(cart.rlike(CART), F.lit(False))
+    """True when the text is a cart under the grammar; false for null and for any other text.
+
+    Each entry is replaced by one mark. Around the marks, white space aside, only the brackets and
+    single commas after entries may remain. No pattern repeats a group, so a cart can have any length.
+    """
+    rest = F.regexp_replace(F.regexp_replace(cart, CART_ITEM, ENTRY), r"\s", "")
+    foreign = F.when(cart.contains(ENTRY), F.regexp_replace(cart, CART_ITEM, "").contains(ENTRY)).otherwise(False)
+    valid = (rest.rlike(rf"^\[[{ENTRY},]*\]\z") & ~rest.startswith("[,") & ~rest.contains(",,")
+             & ~rest.contains(ENTRY + ENTRY) & ~foreign)
+    return F.coalesce(valid, F.lit(False))
 
 
 def cart_entries(cart: Column) -> Column:

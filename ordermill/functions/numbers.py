@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
 # A decimal number as quantity text: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
 
 def _finite_or_null(x: Column) -> Column:

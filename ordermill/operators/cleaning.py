@@ -80,8 +80,9 @@ def parse_carts(df: DataFrame, only_when: Column | None = None) -> DataFrame:
     valid = cart_is_valid(F.col("shopping_cart"))
     if only_when is not None:
         valid = F.when(only_when, valid)
-    out = df.withColumn("cart_valid", valid)
-    return out.withColumn("items", F.when(F.col("cart_valid"), cart_entries(F.col("shopping_cart"))))
+    cart = F.struct(valid.alias("cart_valid"), F.when(valid, cart_entries(F.col("shopping_cart"))).alias("items"))
+    # A generated row isn't merged into later filters, so each cart is parsed once.
+    return df.select("*", F.explode(F.array(cart)).alias("_cart")).select(*df.columns, "_cart.cart_valid", "_cart.items")
 
 
 def explode_carts(df: DataFrame) -> DataFrame:

@@ -52,9 +52,12 @@ def first_per_order(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(*first_values(ORDER_VALUE_COLUMNS, row_position()))
 
 
-def order_violation(config: LoadConfig = LoadConfig()) -> Column:
-    """The first rule an order row breaks: null_value, too_long or out_of_range; else null."""
-    required = ["order_id", "customer_id", "nearest_warehouse", "date", "delivery_charges",
+def order_violation(config: LoadConfig = LoadConfig(), keyed: bool = True) -> Column:
+    """The first rule an order row breaks: null_value, too_long or out_of_range; else null.
+
+    With `keyed`, an order needs an order_id too.
+    """
+    required = [*(["order_id"] if keyed else []), "customer_id", "nearest_warehouse", "date", "delivery_charges",
                 "coupon_discount", "order_total", *FLAGS]
     any_null = F.lit(False)
     for c in required:
@@ -83,7 +86,7 @@ def conform_types(orders: DataFrame, config: LoadConfig = LoadConfig()) -> DataF
         to_money(F.col("delivery_charges")).alias("delivery_charges"),
         round_half_away_int(F.col("coupon_discount")).alias("coupon_discount"),
         to_money(F.col("order_total")).alias("order_total"),
-        order_violation(config).alias("violation"),
+        order_violation(config, keyed=False).alias("violation"),
     )
 
 
@@ -154,7 +157,8 @@ def screen_orders(lines: DataFrame, config: LoadConfig = LoadConfig(), materiali
         orders = orders.checkpoint(eager=True)
     accepted_orders = orders.where(F.col("reason").isNull()).drop("reason")
     accepted_ids = accepted_orders.select(*keys)
-    accepted_lines = lines.join(accepted_ids, list(keys), "left_semi")
+    # Long order-level text stays with the orders; no line needs it.
+    accepted_lines = lines.drop("latest_customer_review").join(accepted_ids, list(keys), "left_semi")
     if materialize:
         accepted_lines = accepted_lines.checkpoint(eager=True)
     rejected = orders.where(F.col("reason").isNotNull()).select(*keys, "reason", "line_count")
@@ -164,16 +168,9 @@ def screen_orders(lines: DataFrame, config: LoadConfig = LoadConfig(), materiali
 
 def key_after_stored(fresh: DataFrame, stored: DataFrame, order: list[Column], key_col: str) -> DataFrame:
     """Number new rows after the stored maximum key, in `order`.
-
-    The stored maximum and the count of new rows come from one job; the count picks
-    between numbering in one task and numbering range partitions in parallel.
     """
-    fresh = fresh.checkpoint(eager=True)
-    stats = fresh.select(F.lit(1).alias("_new"), F.lit(None).cast("long").alias("_key")).unionByName(
-        stored.select(F.lit(0).alias("_new"), F.col(key_col).cast("long").alias("_key"))
-    ).agg(F.sum("_new").alias("n"), F.max("_key").alias("top")).first()
-    start = int(stats["top"]) if stats["top"] is not None else 0
-    return number_rows(fresh, order, key_col, start=start, row_count=int(stats["n"] or 0))
+    top = stored.agg(F.max(F.col(key_col).cast("long"))).first()[0]
+    return number_rows(fresh, order, key_col, start=top or 0)
 
 
 def _new_members(incoming: DataFrame, stored: DataFrame, natural_key: str, key_col: str,

@@ -29,28 +29,13 @@ def _offsets(per_partition: DataFrame, count_col: str) -> DataFrame:
     return per_partition.select("_pid", F.coalesce(F.sum(count_col).over(before), F.lit(0)).alias("_offset"))
 
 
-SINGLE_TASK_ROWS_CONF = "ordermill.numbering.singleTaskRows"
-SINGLE_TASK_ROWS_DEFAULT = 200_000
-
-
-def single_task_limit(df: DataFrame) -> int:
-    """Row count up to which numbering sorts in one task (setting ordermill.numbering.singleTaskRows)."""
-    return int(df.sparkSession.conf.get(SINGLE_TASK_ROWS_CONF, str(SINGLE_TASK_ROWS_DEFAULT)))
-
-
 def number_rows(df: DataFrame, order: list[Column | str], key_col: str, start: int = 0,
-                num_partitions: int | None = None, row_count: int | None = None) -> DataFrame:
+                num_partitions: int | None = None) -> DataFrame:
     """Add key_col = start + 1, start + 2, ... following `order` over the whole DataFrame.
 
     The ordering columns must identify rows uniquely, so the numbering is deterministic.
-    When the exact row count is known to be small (at most the single-task limit), the
-    rows are sorted and numbered in one task; otherwise the ranges are numbered in
-    parallel as described in the module docstring.
+    The ranges are numbered in parallel as described in the module docstring.
     """
-    if row_count is not None and row_count <= single_task_limit(df):
-        ordered = df.repartition(1).sortWithinPartitions(*order)
-        key = (F.lit(start).cast("long") + F.monotonically_increasing_id() + F.lit(1)).alias(key_col)
-        return ordered.select(*df.columns, key)
     ensure_checkpoint_dir(df.sparkSession)
     n = _partitions(df, num_partitions)
     ranged = (

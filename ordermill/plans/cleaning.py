@@ -106,10 +106,9 @@ def expected_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def total_deviations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each export row's stated total, expected total and relative deviation."""
-    ex = expected_totals(spark, tables_dir).join(exports(spark, tables_dir).select(EXPORT_LINE, "order_total"),
-                                                 EXPORT_LINE)
-    return ex.select(EXPORT_LINE, "order_id", "order_total", "expected_total",
-                     total_deviation(F.col("order_total"), F.col("expected_total")).alias("pct_diff"))
+    expected = expected_total(F.col("order_price"), F.col("coupon_discount"), F.col("delivery_charges"))
+    return exports(spark, tables_dir).select(EXPORT_LINE, "order_id", "order_total", expected.alias("expected_total"),
+                                             total_deviation(F.col("order_total"), expected).alias("pct_diff"))
 
 
 def inconsistent_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,4 +67,5 @@ def stream_load_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = f"{work}/star"
     copy_star(read_star(spark, tables_dir), folder)
     S.daily_star_load_stream(_stream(spark, tables_dir), folder, work, f"{work}/checkpoint")
+    S.load_last_day(spark, folder, work)
     return star_fingerprint(read_star(spark, folder))

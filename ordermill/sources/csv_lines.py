@@ -19,6 +19,10 @@ CSV_OPTIONS = {
 }
 
 
+# An empty field reads as this mark and so as null, while quoted empty text stays text.
+READ_OPTIONS = CSV_OPTIONS | {"emptyValue": "", "nullValue": "\x00null\x00"}
+
+
 def write_lines_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder, replacing earlier output.
 
@@ -30,7 +34,7 @@ def write_lines_csv(df: DataFrame, path: str) -> None:
 
 def read_lines_csv(spark: SparkSession, path: str, types: dict[str, DataType]) -> DataFrame:
     """Read a CSV folder back by header name and cast each column to its type."""
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(path)
     missing = [name for name in types if name not in raw.columns]
     if missing:
         raise ValueError(f"CSV folder lacks columns: {', '.join(missing)}")

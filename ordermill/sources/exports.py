@@ -6,7 +6,7 @@ spells "no value" becomes null, and columns the cleaning does not know pass thro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -20,7 +20,7 @@ def normalize_exports(raw: DataFrame, null_tokens=NULL_TOKENS) -> DataFrame:
 
     Output order: export_line, exported_at, the known columns in canonical order, then
     unknown columns in their input order. Raises when a known column is missing.
-    A source without an export_line gets one from its scan order.
+    Rows without an export_line are numbered as they come (see with_source_order).
     """
     present = set(raw.columns)
     missing = [name for name, _ in KNOWN_EXPORT_COLUMNS if name not in present]
@@ -54,27 +54,25 @@ def normalize_exports(raw: DataFrame, null_tokens=NULL_TOKENS) -> DataFrame:
     return raw.select(*cols)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer partitions than there are cores.
+def with_source_order(raw: DataFrame) -> DataFrame:
+    """Number the rows of an export without an export_line as they stand in its files.
 
-    A small export stored as one file with one row group is read by a single task, and the
-    regex-heavy cleaning that follows would run on one core. Large inputs already scan as
-    many splits and are left as they are.
+    A scan packs pieces of files into partitions by size, so rows are ordered by file path, the
+    start of the piece and the row within it. Only the list of pieces is sorted and broadcast.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_parquet_spread(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet, spread over the cluster when the files give too few splits."""
-    return spread(spark.read.parquet(path))
+    if EXPORT_LINE in raw.columns:
+        return raw
+    piece = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+                       F.monotonically_increasing_id().alias("_row"))
+    pieces = piece.select("_file", "_start").distinct().withColumn("_piece", F.row_number().over(Window.orderBy("_file", "_start")))
+    row_bits = 33  # of the generated id, the rest is the partition
+    line = F.shiftleft(F.col("_piece").cast("long"), row_bits) + F.col("_row").bitwiseAND(F.lit((1 << row_bits) - 1))
+    return piece.join(F.broadcast(pieces), ["_file", "_start"]).withColumn(EXPORT_LINE, line).drop("_file", "_start", "_row", "_piece")
 
 
 def read_order_exports(spark: SparkSession, path: str, null_tokens=NULL_TOKENS) -> DataFrame:
     """Read an export stored as Parquet and normalise it (see normalize_exports)."""
-    return normalize_exports(read_parquet_spread(spark, path), null_tokens)
+    return normalize_exports(with_source_order(spark.read.parquet(path)), null_tokens)
 
 
 def read_order_exports_csv(spark: SparkSession, path: str, null_tokens=NULL_TOKENS) -> DataFrame:
@@ -93,4 +91,4 @@ def read_order_exports_csv(spark: SparkSession, path: str, null_tokens=NULL_TOKE
         .option("inferSchema", False)
         .csv(path)
     )
-    return normalize_exports(raw, null_tokens)
+    return normalize_exports(with_source_order(raw), null_tokens)

@@ -227,31 +227,33 @@ def monthly_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
+def _load_days(rows: DataFrame, star_folder: str, config: CleaningConfig) -> None:
+    """Clean the rows of whole export days and load them onto the star, in day order."""
+    from ordermill.plans.star_load import plan_daily_load, write_load
+    from ordermill.sources.star import read_star
+
+    lines = C.clean_orders(rows, config).checkpoint(eager=True)
+    if not lines.isEmpty():
+        write_load(plan_daily_load(lines, read_star(rows.sparkSession, star_folder)), star_folder)
+
+
 def daily_star_load_stream(stream: DataFrame, star_folder: str, work: str, checkpoint: str,
                            config: CleaningConfig = CleaningConfig()) -> None:
     """Load arriving exports into the star one UTC export day at a time, in day order.
 
     Each day's rows are cleaned with deduplication within the day and loaded incrementally
-    onto the star left by the days before (see plan_daily_load). A micro-batch may end in
-    the middle of a day, so its last day is held back (in a table keyed by batch id) and
-    loaded with the next batch or when the stream has caught up. Loads are idempotent —
-    stored members, orders and completed item lines are never added twice — so a batch
-    replayed after a stop writes nothing it already wrote.
+    onto the star left by the days before (see plan_daily_load). More rows of the latest day may
+    still arrive, also after a stop and restart, so that day is held back in a table keyed by
+    batch id until a later day begins, or until load_last_day says that it is complete. Loads are
+    idempotent — stored members, orders and completed item lines are never added twice — so a
+    batch replayed after a stop writes nothing it already wrote.
     """
-    from ordermill.plans.star_load import init_star, plan_daily_load, write_load
-    from ordermill.sources.star import read_star
+    from ordermill.plans.star_load import init_star
 
     spark = stream.sparkSession
     pending = f"{work}/pending"
     init_star(spark, star_folder)
 
-    def load_days(rows: DataFrame) -> None:
-        lines = C.clean_orders(rows, config).checkpoint(eager=True)
-        if lines.isEmpty():
-            return
-        plan = plan_daily_load(lines, read_star(spark, star_folder))
-        write_load(plan, star_folder)
-
     def process(batch: DataFrame, batch_id: int) -> None:
         held = _read_or_none(spark, pending)
         rows = batch.withColumn("export_day", utc_date(F.col(EXPORTED_AT)))
@@ -261,12 +263,14 @@ def daily_star_load_stream(stream: DataFrame, star_folder: str, work: str, check
         rows = rows.checkpoint(eager=True)
         last_day = rows.agg(F.max("export_day")).first()[0]
         _write_batch(rows.where(F.col("export_day") == F.lit(last_day)), pending, batch_id)
-        load_days(rows.where(F.col("export_day") < F.lit(last_day)))
+        _load_days(rows.where(F.col("export_day") < F.lit(last_day)), star_folder, config)
 
-    query = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    query = query.trigger(availableNow=True).start()
-    query.awaitTermination()
-    held = _read_or_none(spark, pending)
+    run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
+
+
+def load_last_day(spark: SparkSession, star_folder: str, work: str, config: CleaningConfig = CleaningConfig()) -> None:
+    """Load the day that the stream still holds back, once no more rows of it can arrive."""
+    held = _read_or_none(spark, f"{work}/pending")
     if held is not None:
         last = held.agg(F.max(BATCH)).first()[0]
-        load_days(held.where(F.col(BATCH) == last).drop(BATCH))
+        _load_days(held.where(F.col(BATCH) == last).drop(BATCH), star_folder, config)

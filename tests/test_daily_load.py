@@ -80,15 +80,19 @@ def test_stream_equals_loading_each_day_in_turn(spark):
         shutil.copyfile(f"{staging}/{k}/{written}", path)
         os.utime(path, (1_700_000_000 + k * 100, 1_700_000_000 + k * 100))
 
+    # The stream stops after the second file, in the middle of a day, and goes on when the rest has arrived.
+    arriving = tempfile.mkdtemp(prefix="ordermill-daily-arriving-")
     work = new_work_dir(spark, "daily-stream")
     folder = f"{work}/star"
     copy_star(read_star(spark, base), folder)
-    stream = S.read_export_stream(spark, landing, max_files_per_trigger=1)
-    S.daily_star_load_stream(stream, folder, work, f"{work}/ck")
+    for files in (range(2), range(2, 4), range(0)):
+        for k in files:
+            shutil.copy2(f"{landing}/part-{k}.parquet", arriving)
+        S.daily_star_load_stream(S.read_export_stream(spark, arriving, max_files_per_trigger=1), folder, work, f"{work}/ck")
+    S.load_last_day(spark, folder, work)
     got = read_star(spark, folder)
     assert tables(got) == tables(expected)
     assert star_fingerprint(got).collect() == star_fingerprint(expected).collect()
 
-    S.daily_star_load_stream(S.read_export_stream(spark, landing, max_files_per_trigger=1), folder, work,
-                             f"{work}/ck")
+    S.load_last_day(spark, folder, work)
     assert tables(read_star(spark, folder)) == tables(expected)

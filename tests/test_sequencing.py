@@ -10,10 +10,10 @@ from ordermill.operators.profiling import describe_numeric, exact_quantiles
 from ordermill.operators.sequencing import global_rank, number_rows, previous_in_group, prefix_sum
 
 
-def test_numbering_is_dense_and_ordered_on_both_paths(spark):
+def test_numbering_is_dense_and_ordered(spark):
     df = spark.createDataFrame([(i * 7 % 1001, f"k{i}") for i in range(1001)], "pos long, name string")
-    for row_count in (None, 1001):
-        keyed = number_rows(df, ["pos"], "key", start=40, row_count=row_count).orderBy("pos").collect()
+    for parts in (None, 5):
+        keyed = number_rows(df, ["pos"], "key", start=40, num_partitions=parts).orderBy("pos").collect()
         assert [r.key for r in keyed] == list(range(41, 41 + 1001))
 
 

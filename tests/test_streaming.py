@@ -76,6 +76,12 @@ def test_streamed_cleaning_and_revenue_match_batch_after_restart(spark, landing)
     got = spark.read.parquet(f"{work}/customers")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
+    expected = screen.accepted_orders.groupBy(F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.count(F.lit(1)).cast("long").alias("orders"),
+        F.sum(L.to_money(F.col("order_total"))).cast(REVENUE).alias("revenue"))
+    got = spark.read.parquet(f"{work}/months")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
 
 def test_streamed_validation_matches_batch(spark, landing):
     folder, paths = staged(spark, landing, 1)
