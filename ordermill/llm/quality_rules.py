@@ -27,7 +27,7 @@ def duplicate_lines(text: Column) -> Column:
     return let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def repeated_words(words: Column) -> Column:
+def repeated_words(hashes: Column) -> Column:
     """How many words lie in windows of three words that the text has twice or more."""
     def covered(windows: Column) -> Column:
         placed = F.sort_array(F.transform(windows, lambda value, i: F.struct(value.alias("value"), i.alias("at"))))
@@ -35,17 +35,21 @@ def repeated_words(words: Column) -> Column:
             ((i > 0) & (x["value"] == F.get(p, i - 1)["value"])) | F.coalesce(x["value"] == F.get(p, i + 1)["value"], F.lit(False)))))
         return F.size(F.array_distinct(F.flatten(F.transform(twice, lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2)))))
 
-    windows = F.transform(F.slice(words, F.lit(3), F.greatest(F.size(words) - 2, F.lit(0))),
-                          lambda word, i: F.xxhash64(words[i], words[i + 1], word))
+    windows = F.transform(F.slice(hashes, F.lit(3), F.greatest(F.size(hashes) - 2, F.lit(0))),
+                          lambda last, i: F.xxhash64(hashes[i], hashes[i + 1], last))
     return let(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(covered(w)))
 
 
-def hashed_ngrams(words: Column) -> Column:
-    """Buckets of all words and all pairs of neighbouring words; the first word pairs with nothing."""
-    def bucket(*parts: Column) -> Column:
-        return F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
+def hashes_of(words: Column) -> Column:
+    """Each word's hash; longer n-grams are hashes of these, so no text is hashed twice."""
+    return F.transform(words, lambda word: F.xxhash64(word))
 
-    return F.flatten(F.transform(words, lambda word, i: F.array(bucket(word), bucket(F.get(words, i - 1), word))))
+
+def hashed_ngrams(hashes: Column) -> Column:
+    """Buckets of all words and all pairs of neighbouring words."""
+    return F.concat(F.transform(hashes, lambda word: word.bitwiseAND(BUCKETS - 1)),
+                    F.transform(F.slice(hashes, F.lit(2), F.greatest(F.size(hashes) - 1, F.lit(0))),
+                                lambda word, i: F.xxhash64(hashes[i], word).bitwiseAND(BUCKETS - 1)))
 
 
 def log_ratios(texts: DataFrame, trusted: DataFrame) -> list[float]:
@@ -56,7 +60,7 @@ def log_ratios(texts: DataFrame, trusted: DataFrame) -> list[float]:
     """
     # There can be as many trusted ids as texts, so neither side is ever broadcast.
     marked = texts.join(trusted.select("id").distinct().withColumn("trusted", F.lit(1)).hint("merge"), "id", "left")
-    ngrams = marked.select("trusted", F.explode(let(words_of(F.col("text")), hashed_ngrams)).alias("bucket"))
+    ngrams = marked.select("trusted", F.explode(let(hashes_of(words_of(F.col("text"))), hashed_ngrams)).alias("bucket"))
     counts = {row.bucket: row for row in ngrams.groupBy("bucket").agg(
         F.count("*").alias("n"), F.count("trusted").alias("of_trusted")).collect()}  # BUCKETS rows at most
     everything, target = (sum(row[column] for row in counts.values()) for column in ("n", "of_trusted"))
@@ -80,12 +84,14 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_
     ratios = log_ratios(texts, trusted.select(F.col(f"`{id_col}`").alias("id")))
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")  # folded to a constant
 
+    def log_ratio(hashes: Column) -> Column:
+        return let(hashed_ngrams(hashes), lambda grams: F.aggregate(
+            grams, F.lit(0.0), lambda so_far, bucket: so_far + F.get(table, bucket.cast("int"))) / F.greatest(F.size(grams), F.lit(1)))
+
     def measure(words: Column) -> Column:
-        mean = let(hashed_ngrams(words), lambda grams: F.aggregate(
-            grams, F.lit(0.0), lambda so_far, bucket: so_far + F.get(table, bucket)) / F.greatest(F.size(grams), F.lit(1)))
-        return F.struct(F.size(words).cast("long").alias("n_words"),
-                        F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
-                        repeated_words(words).cast("long").alias("n_repeat_words"), mean.alias("log_ratio"))
+        return let(hashes_of(words), lambda hashes: F.struct(
+            F.size(words).cast("long").alias("n_words"), F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            repeated_words(hashes).cast("long").alias("n_repeat_words"), log_ratio(hashes).alias("log_ratio")))
 
     measured = texts.select(
         F.col("id").alias(id_col), F.explode(F.array(let(words_of(F.col("text")), measure))).alias("m"),
