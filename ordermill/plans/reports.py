@@ -127,20 +127,7 @@ def sample_orders_for_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over the stored tables, registered as views under their
-# names; the tests compare each job above with the statement of the same name.
-
-REVENUE_PER_CUSTOMER_SQL = """
-SELECT c.customer_id, CAST(SUM(o.order_total) AS DECIMAL(38,2)) AS total_revenue
-FROM fact_orders o JOIN dim_customer c ON o.customer_key = c.customer_key
-GROUP BY c.customer_id
-"""
-
-CUSTOMER_REVENUE_RANK_SQL = """
-SELECT c.customer_id, CAST(SUM(o.order_total) AS DECIMAL(38,2)) AS total_revenue,
-       CAST(RANK() OVER (ORDER BY SUM(o.order_total) DESC) AS INTEGER) AS revenue_rank
-FROM fact_orders o JOIN dim_customer c ON o.customer_key = c.customer_key
-GROUP BY c.customer_id
-"""
+# names; the tests compare the job of the same name with each.
 
 PRODUCT_REVENUE_BY_WAREHOUSE_SQL = """
 SELECT w.warehouse_name, p.product_name, CAST(SUM(i.quantity * i.order_price) AS DECIMAL(38,2)) AS product_revenue

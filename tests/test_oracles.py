@@ -1,13 +1,13 @@
 """Each job over stored tables agrees with its reference SQL run by DuckDB."""
 
+from collections import Counter
+
 import pytest
 
 from ordermill.plans import cleaning, quality, reports
 from tests.compare import assert_same_rows
 
 CASES = [
-    ("revenue_per_customer", reports.revenue_per_customer, reports.REVENUE_PER_CUSTOMER_SQL),
-    ("customer_revenue_rank", reports.customer_revenue_rank, reports.CUSTOMER_REVENUE_RANK_SQL),
     ("product_revenue_by_warehouse", reports.product_revenue_by_warehouse, reports.PRODUCT_REVENUE_BY_WAREHOUSE_SQL),
     ("monthly_revenue", reports.monthly_revenue, reports.MONTHLY_REVENUE_SQL),
     ("month_over_month_revenue", reports.month_over_month_revenue, reports.MONTH_OVER_MONTH_REVENUE_SQL),
@@ -45,3 +45,19 @@ CASES = [
 def test_job_matches_reference_sql(spark, request, dataset, name, job, sql):
     folder = request.getfixturevalue(dataset)
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_customer_revenue_and_rank_match_plain_sums(spark, request, dataset):
+    folder = request.getfixturevalue(dataset)
+    ids = {r.customer_key: r.customer_id for r in spark.read.parquet(f"{folder}/dim_customer.parquet").collect()}
+    revenue = Counter()
+    for order in spark.read.parquet(f"{folder}/fact_orders.parquet").collect():
+        revenue[ids[order.customer_key]] += order.order_total
+    ahead = Counter(revenue.values())
+    rank, place = {}, 1
+    for total in sorted(ahead, reverse=True):
+        rank[total], place = place, place + ahead[total]
+    got = reports.customer_revenue_rank(spark, folder).collect()
+    assert sorted(tuple(r) for r in got) == sorted((c, total, rank[total]) for c, total in revenue.items())
+    assert {tuple(r) for r in reports.revenue_per_customer(spark, folder).collect()} == set(revenue.items())
