@@ -188,7 +188,7 @@ class CleaningStages:
 
 def clean_line_columns(extras: list[str]) -> list[str]:
     """Columns of a clean line, in output order."""
-    return [EXPORT_LINE, "line_pos", *ORDER_COLUMNS, *extras, "product_name", "quantity"]
+    return [EXPORT_LINE, "line_pos", EXPORTED_AT, *ORDER_COLUMNS, *extras, "product_name", "quantity"]
 
 
 def deduplicated_rows(exports: DataFrame, config: CleaningConfig = CleaningConfig()) -> DataFrame:

@@ -66,6 +66,7 @@ ORDER_COLUMNS = (
 CLEAN_LINE_TYPES: dict[str, DataType] = {
     EXPORT_LINE: LongType(),
     "line_pos": IntegerType(),
+    EXPORTED_AT: TimestampType(),
     "date": TimestampNTZType(),
     **{name: dtype for name, dtype in KNOWN_EXPORT_COLUMNS if name not in ("date", "shopping_cart")},
     "product_name": StringType(),
