@@ -247,16 +247,36 @@ def product_units_by_month(star: Star) -> DataFrame:
     return named.select("product_name", F.col("year").cast("int"), F.col("month").cast("int"), "units", "orders")
 
 
+def product_demand_forecast(star: Star, quarter: dt.date, past_quarters: int = 8) -> DataFrame:
+    """Units to expect in the quarter that starts on the given day, for every pair of a warehouse and a product.
+
+    The mean of the pair's past quarters, times how much the last four quarters sold of all products
+    against that mean. Later orders have no influence. The result has a row for pairs never sold, too.
+    """
+    quarters_ago = F.floor((F.months_between(F.lit(quarter), F.trunc("full_date", "month")) - 1) / 3)
+    days = star.dim_date.where(F.col("full_date") < F.lit(quarter)).select("date_key", quarters_ago.alias("ago")).where(
+        F.col("ago") < past_quarters)
+    orders = star.fact_orders.join(days, "date_key").select("order_key", "warehouse_key", "ago")
+    sold = star.fact_order_items.select("order_key", "product_key", "quantity").join(orders, "order_key").groupBy(
+        "warehouse_key", "product_key").agg(F.sum("quantity").alias("units"), F.sum(F.when(F.col("ago") < 4, F.col("quantity"))).alias("recent")).checkpoint(eager=True)
+    growth = sold.agg(F.sum("recent") / 4 / (F.sum("units") / past_quarters)).first()[0]
+    pairs = star.dim_warehouse.select("warehouse_key", "warehouse_name").crossJoin(
+        star.dim_product.select("product_key", "product_name"))  # all of them are the result
+    return pairs.join(sold, ["warehouse_key", "product_key"], "left").select(
+        "warehouse_name", "product_name",
+        (F.coalesce("units", F.lit(0)) / past_quarters * F.lit(growth or 1.0)).alias("units_forecast"))
+
+
 def order_items_enriched(star: Star) -> DataFrame:
     """Every item line with its order, customer, warehouse, product and date."""
-    o = star.fact_orders.select("order_key", "order_id", "customer_key", "warehouse_key", "date_key")
-    joined = (
-        star.fact_order_items.join(o, "order_key")
-        .join(star.dim_product.select("product_key", "product_name"), "product_key")
+    orders = (  # named before the join with the items, which are more
+        star.fact_orders.select("order_key", "order_id", "customer_key", "warehouse_key", "date_key")
         .join(star.dim_customer.select("customer_key", "customer_id"), "customer_key")
         .join(star.dim_warehouse.select("warehouse_key", "warehouse_name"), "warehouse_key")
         .join(star.dim_date.select("date_key", "full_date"), "date_key")
     )
+    joined = star.fact_order_items.join(orders, "order_key").join(
+        star.dim_product.select("product_key", "product_name"), "product_key")
     return joined.select(
         "order_item_key", "order_id", "customer_id", "warehouse_name", "product_name", "full_date", "quantity",
         "order_price", (F.col("quantity") * F.col("order_price")).cast("decimal(21,2)").alias("line_amount"),

@@ -1,11 +1,13 @@
 """Models over the stored star, trained and applied with Spark ML.
 
-Orders whose order_key is divisible by 5 are held out: models train on the others and
+For the models of happiness, orders whose order_key is divisible by 5 are held out: models train on the others and
 score the held-out orders, so the scores can be checked against the known labels.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -17,7 +19,6 @@ from pyspark.sql import functions as F
 from ordermill.sources.star import Star
 
 
-
 def held_out():
     """Orders kept out of training and scored instead: order_key divisible by 5."""
     return F.col("order_key") % 5 == 0
@@ -106,3 +107,28 @@ def customer_geo_clusters(star: Star, k: int | None = None, seed: int = 11) -> D
     km = F.lit(2 * 6371.0) * F.asin(F.sqrt(a))
     return out.select("customer_id", "customer_lat", "customer_long", "cluster", "centre_lat", "centre_long",
                       F.when(F.col("cluster").isNotNull(), km).alias("km_to_centre"))
+
+
+def customer_return_model(star: Star, cutoff: dt.date, months: int = 6, past_periods: int = 4) -> DataFrame:
+    """(customer_id, p_return) for every customer with an order before the cutoff: the probability of
+    another one in the months from then on.
+
+    The model learns from the same question asked at earlier dates, whose answers lie before the
+    cutoff. One aggregation gives each customer's history as of every date, so a customer with very
+    many orders is summed up before the shuffle.
+    """
+    as_of = F.array(*(F.add_months(F.lit(cutoff), -months * i) for i in range(past_periods + 1)))
+    dated = star.fact_orders.select("customer_key", "date_key").join(star.dim_date.select("date_key", "full_date"), "date_key")
+    age = F.datediff("as_of", "full_date")
+    asked = dated.select("customer_key", "full_date", F.explode(as_of).alias("as_of")).where(
+        (F.col("full_date") < F.add_months("as_of", months)) & (F.col("full_date") < F.lit(cutoff)))
+    history = asked.groupBy("customer_key", "as_of").agg(
+        *(F.log1p(F.count_if(age.between(1, days))).alias(f"orders_{days}") for days in (90, 180, 365, 1 << 20)),
+        F.log1p(F.min(F.when(age > 0, age))).alias("recency"), F.log1p(F.max(age)).alias("tenure"),
+        F.max((age <= 0).cast("double")).alias("label")).where("recency is not null")
+    features = [c for c in history.columns if c not in ("customer_key", "as_of", "label")]
+    data = VectorAssembler(inputCols=features, outputCol="features").transform(history)
+    model = LogisticRegression(maxIter=50, regParam=0.001).fit(data.where(F.col("as_of") < F.lit(cutoff)))
+    scored = model.transform(data.where(F.col("as_of") == F.lit(cutoff)))
+    return scored.join(star.dim_customer.select("customer_key", "customer_id"), "customer_key").select(
+        "customer_id", vector_to_array("probability")[1].alias("p_return"))

@@ -16,16 +16,20 @@ from ordermill.schemas import REVENUE
 from ordermill.sources.star import Star
 
 
-def revenue_per_customer(star: Star) -> DataFrame:
-    """(customer_id, total_revenue): the exact sum of order totals per customer, highest first.
+def customer_revenue(star: Star) -> DataFrame:
+    """(customer_id, total_revenue): the exact sum of order totals per customer.
 
     Revenue is order_total, so it is after discount and includes delivery. Orders whose
     customer has no dimension row are not counted.
     """
     per_key = star.fact_orders.groupBy("customer_key").agg(F.sum("order_total").alias("_revenue"))
     named = per_key.join(star.dim_customer.select("customer_key", "customer_id"), "customer_key")
-    totals = named.groupBy("customer_id").agg(F.sum("_revenue").cast(REVENUE).alias("total_revenue"))
-    return totals.orderBy(F.col("total_revenue").desc(), F.col("customer_id"))
+    return named.groupBy("customer_id").agg(F.sum("_revenue").cast(REVENUE).alias("total_revenue"))
+
+
+def revenue_per_customer(star: Star) -> DataFrame:
+    """Revenue of every customer, highest first."""
+    return customer_revenue(star).orderBy(F.col("total_revenue").desc(), F.col("customer_id"))
 
 
 def customer_revenue_rank(star: Star) -> DataFrame:
@@ -33,7 +37,7 @@ def customer_revenue_rank(star: Star) -> DataFrame:
 
     The ranking covers all customers without funnelling them through one task.
     """
-    totals = revenue_per_customer(star)
+    totals = customer_revenue(star).checkpoint(eager=True)  # read twice by the ranking
     ranked = global_rank(totals, "total_revenue", "revenue_rank", descending=True)
     return ranked.select("customer_id", "total_revenue", "revenue_rank").orderBy("revenue_rank", "customer_id")
 

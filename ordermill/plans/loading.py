@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import cleaning as C
 from ordermill.operators import loading as L
+from ordermill.operators.pricing import repeated_loads, without_repeated_loads
+from ordermill.operators.refresh import refreshed_orders, restated_orders
 from ordermill.operators.reports import customer_revenue_rank, month_over_month_revenue, running_revenue
 from ordermill.plans.cleaning import run_cleaning
 from ordermill.plans.common import exports, stored_star
@@ -15,7 +17,7 @@ from ordermill.plans.star_load import LoadPlan, load_star, loaded_orders, plan_l
 from ordermill.operators.sequencing import number_rows
 from ordermill.schemas import EXPORT_LINE
 from ordermill.session import new_work_dir
-from ordermill.sources.star import Star, copy_star, read_star
+from ordermill.sources.star import Star, copy_star, read_star, write_table
 
 
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,9 +25,9 @@ def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.clean_orders(exports(spark, tables_dir)).checkpoint(eager=True)
 
 
-def incremental_plan(spark: SparkSession, tables_dir: str, mode: str = L.SKIP_LOADED) -> LoadPlan:
+def incremental_plan(spark: SparkSession, tables_dir: str, with_items: bool = False) -> LoadPlan:
     """What loading the folder's export onto its stored star would append (nothing is written)."""
-    return plan_load(clean_lines(spark, tables_dir), stored_star(spark, tables_dir), mode)
+    return plan_load(clean_lines(spark, tables_dir), stored_star(spark, tables_dir), with_items=with_items)
 
 
 def _fresh_star_load(spark: SparkSession, tables_dir: str) -> tuple[str, Star]:
@@ -85,7 +87,7 @@ def inserted_order_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_fact_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The item lines the load appends."""
-    items = incremental_plan(spark, tables_dir).new_rows["fact_order_items"]
+    items = incremental_plan(spark, tables_dir, with_items=True).new_rows["fact_order_items"]
     return items.select("order_item_key", "order_key", "product_key", "quantity", "order_price")
 
 
@@ -102,20 +104,26 @@ def resolve_item_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolved.select(EXPORT_LINE, "line_pos", "order_key", "product_key")
 
 
+def _loaded_dimension(spark: SparkSession, tables_dir: str, name: str, new_members) -> DataFrame:
+    """One dimension after loading the export onto the stored star; no other table is built."""
+    stored = stored_star(spark, tables_dir).table(name)
+    return L.append_rows(stored, new_members(_accepted_lines(spark, tables_dir), stored), name)
+
+
 def load_dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return incremental_plan(spark, tables_dir).star.dim_customer
+    return _loaded_dimension(spark, tables_dir, "dim_customer", L.new_customers)
 
 
 def load_dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return incremental_plan(spark, tables_dir).star.dim_product
+    return _loaded_dimension(spark, tables_dir, "dim_product", L.new_products)
 
 
 def load_dim_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return incremental_plan(spark, tables_dir).star.dim_warehouse
+    return _loaded_dimension(spark, tables_dir, "dim_warehouse", L.new_warehouses)
 
 
 def load_dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return incremental_plan(spark, tables_dir).star.dim_date
+    return _loaded_dimension(spark, tables_dir, "dim_date", L.new_dates)
 
 
 def first_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,6 +177,24 @@ def reload_append_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first.join(second, "table_name").select("table_name", "rows_after_first", "rows_after_second")
 
 
+def refresh_stored_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the order fact with the values that later exports restate; one row per changed order."""
+    work, stored = new_work_dir(spark, "refreshed-orders"), stored_star(spark, tables_dir).fact_orders
+    restated_orders(exports(spark, tables_dir), stored).write.parquet(f"{work}/changes")
+    changes = spark.read.parquet(f"{work}/changes")
+    write_table(refreshed_orders(stored, changes), work, "fact_orders")
+    return changes
+
+
+def remove_repeated_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the item fact without the lines that repeated loads stored again; one row per repaired order."""
+    work, items = new_work_dir(spark, "repaired-items"), stored_star(spark, tables_dir).fact_order_items
+    repeated_loads(items).write.parquet(f"{work}/repeated")
+    repeated = spark.read.parquet(f"{work}/repeated")
+    write_table(without_repeated_loads(items, repeated), work, "fact_order_items")
+    return repeated
+
+
 def run_revenue_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the five revenue reports over the stored star and write each as a table."""
     from ordermill.plans.reports import write_revenue_reports

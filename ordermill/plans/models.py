@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import models as M
@@ -18,3 +20,8 @@ def review_happiness_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_geo_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.customer_geo_clusters(stored_star(spark, tables_dir))
+
+
+def customer_return_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who of the customers up to June 2023 will order again in the half year from then on."""
+    return M.customer_return_model(stored_star(spark, tables_dir), dt.date(2023, 7, 1))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators import analytics as A
+from ordermill.operators import pricing as P
 from ordermill.operators import reports as R
 from ordermill.plans.common import stored_star
 from ordermill.sources.star import Star
@@ -46,6 +48,15 @@ def product_revenue_by_warehouse(spark: SparkSession, tables_dir: str) -> DataFr
     return R.product_revenue_by_warehouse(stored_star(spark, tables_dir))
 
 
+def allocated_product_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.allocated_product_revenue(stored_star(spark, tables_dir))
+
+
+def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units per warehouse and product to expect in the last quarter of 2023."""
+    return A.product_demand_forecast(stored_star(spark, tables_dir), dt.date(2023, 10, 1))
+
+
 def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.monthly_revenue(stored_star(spark, tables_dir)).orderBy("year", "month")
 

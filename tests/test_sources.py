@@ -1,5 +1,6 @@
 """Readers and writers keep every value: CSV exports by header name, clean-line CSV round trips."""
 
+import csv
 import tempfile
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from ordermill.operators import cleaning as C
 from ordermill.schemas import CLEAN_LINE_TYPES
 from ordermill.sources.csv_lines import read_lines_csv, write_lines_csv
-from ordermill.sources.exports import normalize_exports, read_order_exports_csv
+from ordermill.sources.exports import ingest_csv_exports, normalize_exports, read_order_exports_csv
 from ordermill.sources.star import query_star, read_star
 from tests.builders import COLUMNS, export_rows, golden
 
@@ -43,6 +44,29 @@ def test_csv_export_is_read_by_header_name_with_unknown_columns_kept(spark):
     assert same.count() == 0
 
 
+def test_csv_files_may_order_columns_differently_and_rows_keep_file_order(spark):
+    columns = [c for c in COLUMNS if c not in ("export_line", "exported_at")]
+    folder = tempfile.mkdtemp(prefix="ordermill-export-files-")
+    # File contents made up for the test: quoted commas, quotes and line breaks, null tokens, repeated records.
+    reviews = [["first, \"quoted\"", "two\r\nlines"], ["  padded ", "NA", "  padded "], ["last"]]
+    for number, part in enumerate(reviews):
+        order = columns[number:] + columns[:number]
+        with open(f"{folder}/{number}.csv", "w", newline="") as file:
+            writer = csv.writer(file, lineterminator="\r\n" if number else "\n")
+            writer.writerow(order)
+            for review in part:
+                row = dict.fromkeys(columns) | {"order_id": f"O{number}", "order_price": 1.5, "latest_customer_review": review}
+                writer.writerow([row[c] for c in order])
+    rows = ingest_csv_exports(spark, folder, f"{folder}-table").orderBy("source_line").collect()
+    assert [(r.source_line, r.order_id, r.order_price, r.latest_customer_review) for r in rows] == [
+        (1, "O0", 1.5, reviews[0][0]), (2, "O0", 1.5, reviews[0][1]), (3, "O1", 1.5, "  padded "), (4, "O1", 1.5, None),
+        (5, "O1", 1.5, "  padded "), (6, "O2", 1.5, "last")]
+    with open(f"{folder}/3.csv", "w") as file:
+        file.write("order_id,customer_id\nO9,C9\n")
+    with pytest.raises(ValueError, match="3.csv"):
+        read_order_exports_csv(spark, folder)
+
+
 def test_missing_known_column_fails(spark):
     with pytest.raises(ValueError):
         normalize_exports(golden(spark).drop("shopping_cart"))
