@@ -282,24 +282,19 @@ def new_item_facts(accepted_lines: DataFrame, star: Star, mode: str = SKIP_LOADE
     skip_loaded: only lines of orders whose key has no stored item line, so a load that
     stopped between the two facts completes on a rerun and a repeated load adds nothing.
     append: every accepted line, as plain appends do (repeated loads double the lines).
+
+    Numbering stores the rows, so the result no longer depends on the stored tables.
     """
     resolved = resolve_item_keys(accepted_lines, star.fact_orders, star.dim_product)
     if mode == SKIP_LOADED:
         resolved = resolved.join(star.fact_order_items.select("order_key").distinct(), "order_key", "left_anti")
     elif mode != APPEND:
         raise ValueError(f"unknown item load mode: {mode}")
-    keyed = key_after_stored(resolved, star.fact_order_items, [F.col(EXPORT_LINE), F.col("line_pos")],
-                             "order_item_key")
-    return keyed.select(
-        "order_item_key",
-        "order_key",
-        "product_key",
-        round_half_away_int(F.col("quantity")).alias("quantity"),
-        to_money(F.col("order_price")).alias("order_price"),
-        EXPORT_LINE,
-        "line_pos",
-        "order_id",
-    )
+    columns = ["order_key", "product_key", "quantity", "order_price", EXPORT_LINE, "line_pos", "order_id"]
+    facts = resolved.withColumns({"quantity": round_half_away_int(F.col("quantity")),
+                                  "order_price": to_money(F.col("order_price"))}).select(*columns)
+    keyed = key_after_stored(facts, star.fact_order_items, [F.col(EXPORT_LINE), F.col("line_pos")], "order_item_key")
+    return keyed.select("order_item_key", *columns)
 
 
 def append_rows(stored: DataFrame, new: DataFrame, name: str) -> DataFrame:

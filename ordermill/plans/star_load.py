@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +72,7 @@ def plan_load(lines: DataFrame, stored: Star, mode: str = L.SKIP_LOADED, with_it
     new_rows["fact_orders"] = new_orders
     star = star.replace(fact_orders=L.append_rows(stored.fact_orders, new_orders, "fact_orders"))
     if with_items:
-        items = L.new_item_facts(accepted_lines, star, mode).checkpoint(eager=True)
+        items = L.new_item_facts(accepted_lines, star, mode)
     else:
         items = spark.createDataFrame([], STAR_SCHEMAS["fact_order_items"]).select(
             "*", F.lit(None).cast("long").alias("export_line"), F.lit(None).cast("int").alias("line_pos"),
@@ -119,7 +118,7 @@ def plan_daily_load(lines: DataFrame, stored: Star, day: str = "export_day",
     new_rows["fact_orders"] = new_orders
     star = star.replace(fact_orders=L.append_rows(stored.fact_orders, new_orders, "fact_orders"))
     first_lines = accepted_lines.join(first_day, "order_id").where(F.col(day) == F.col("_first_day"))
-    items = L.new_item_facts(first_lines, star, L.SKIP_LOADED).checkpoint(eager=True)
+    items = L.new_item_facts(first_lines, star, L.SKIP_LOADED)
     new_rows["fact_order_items"] = items
     star = star.replace(fact_order_items=L.append_rows(stored.fact_order_items, items, "fact_order_items"))
     touched = items.select("order_key", "order_id").distinct()
@@ -130,15 +129,12 @@ def write_load(plan: LoadPlan, folder: str, tables=STAR_TABLES) -> None:
     """Append a plan's new rows to the star folder, dimensions first, parents before children.
 
     Every table's new rows are checked first (required values, unique keys, foreign keys
-    against the updated parents), in one job, and nothing is written if any check fails.
+    against the updated parents), and nothing is written if any check fails.
     """
     chosen = [name for name in STAR_TABLES if name in tables]
-    problems = [
-        new_row_problems(name, conform_to_schema(plan.new_rows[name], name), plan.stored.table(name),
-                         plan.star.tables())
-        for name in chosen
-    ]
-    assert_no_problems(reduce(lambda a, b: a.unionByName(b), problems))
+    for name in chosen:  # apart, as one plan of all checks takes longer to optimise than to run
+        assert_no_problems(new_row_problems(name, conform_to_schema(plan.new_rows[name], name), plan.stored.table(name),
+                                            plan.star.tables()))
     for name in chosen:
         write_table(plan.new_rows[name], folder, name, mode="append")
 
