@@ -35,7 +35,7 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 #: Further candidates: phone numbers in groups, and long words that mix letters and digits.
 CANDIDATES = {
     "phone": r"(?<![0-9])(?:\+?[0-9]{1,3}[ -])?\(?[0-9]{2,4}\)?[ -][0-9]{3,4}[ -][0-9]{3,4}(?![0-9])",
-    "credential": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{14,200}+",
+    "credential": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{14,}+",
 }
 TELLING = {"phone": "phone|tel|mobile|call|fax|whatsapp", "credential": "password|passwd|pwd|secret|token|key|api|auth|bearer"}
 HARMLESS = "version|license|licence|isbn|issn|doi|page|section|chapter|order|invoice|sha|md5|commit"

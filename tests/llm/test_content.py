@@ -48,6 +48,12 @@ def test_masking_keeps_rows_and_columns(spark):
     assert texts[3] == "Version 2.0. Nothing here" and texts[900] is None
 
 
+def test_long_credentials_are_masked_whole(spark):
+    made_up = "".join(random.Random(2).choices("abcdefghijkmnpqrstuvwxyzABCDEFGH0123456789", k=1000))  # no real token
+    masked = mask_personal_data(documents(spark, [f"Use token={made_up} here"] * 3)).collect()
+    assert {r.text for r in masked} == {"Use token=[credential] here"}
+
+
 def test_labelers_that_disagree_are_weighed():
     for_all, against = 2 + 3 * 2 + 9 * 2, 1 + 3 * 0 + 9 * 0
     verdicts = fit_classifier({for_all: 50, against: 50})
