@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.columns import let
 from ordermill.llm.texts import id_and_text, read_documents
+from ordermill.session import new_work_dir
 
 WHITE = " \t\n\x0b\x0c\r"
 #: Hashed n-grams share this many counts.
 BUCKETS = 1 << 15
 PRIOR = 1000
+#: Texts are judged by those of the other folds.
+FOLDS = 4
+#: So few trusted texts say little about how such texts score.
+FEW = 10
 
 
 def words_of(text: Column) -> Column:
@@ -52,58 +56,91 @@ def hashed_ngrams(hashes: Column) -> Column:
                                 lambda word, i: F.xxhash64(hashes[i], word).bitwiseAND(BUCKETS - 1)))
 
 
-def log_ratios(texts: DataFrame, trusted: DataFrame) -> list[float]:
-    """For each bucket, the log of its share of the trusted texts' n-grams over its share of all.
+def fold_of(text: Column) -> Column:
+    """Equal texts are in the same fold."""
+    return F.pmod(F.xxhash64(text), F.lit(FOLDS)).cast("int")
+
 
-    texts has id and text, trusted has the ids of the trusted ones. Their share is smoothed by PRIOR
-    n-grams that are spread as in all texts, so little evidence gives ratios near 0.
+def log_ratios(texts: DataFrame, trusted: DataFrame) -> list[list[float]]:
+    """For each fold and bucket, the log of its share of the trusted texts' n-grams over its share of all.
+
+    Only texts of the other folds count, so no text is judged by itself or its copies. texts has id
+    and text, trusted has the ids of the trusted ones. Their share is smoothed by PRIOR n-grams that
+    are spread as in all texts, so little evidence gives ratios near 0.
     """
     # There can be as many trusted ids as texts, so neither side is ever broadcast.
     marked = texts.join(trusted.select("id").distinct().withColumn("trusted", F.lit(1)).hint("merge"), "id", "left")
-    ngrams = marked.select("trusted", F.explode(let(hashes_of(words_of(F.col("text"))), hashed_ngrams)).alias("bucket"))
-    counts = {row.bucket: row for row in ngrams.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.count("trusted").alias("of_trusted")).collect()}  # BUCKETS rows at most
-    everything, target = (sum(row[column] for row in counts.values()) for column in ("n", "of_trusted"))
-    ratios = [0.0] * BUCKETS
-    for bucket, row in counts.items():
-        share = row.n / everything
-        ratios[bucket] = math.log((row.of_trusted + PRIOR * share) / (target + PRIOR) / share)
-    return ratios
+    ngrams = marked.select("trusted", (fold_of(F.col("text")) * BUCKETS).alias("offset"),
+                           F.explode(let(hashes_of(words_of(F.col("text"))), hashed_ngrams)).alias("bucket"))
+    counts = ngrams.groupBy((F.col("offset") + F.col("bucket")).alias("place")).agg(
+        F.count("*").alias("n"), F.count("trusted").alias("of_trusted")).collect()  # FOLDS * BUCKETS rows at most
+    inside = np.zeros((2, FOLDS * BUCKETS))
+    for place, n, of_trusted in counts:
+        inside[:, place] = n, of_trusted
+    inside = inside.reshape(2, FOLDS, BUCKETS)
+    everything, target = inside.sum(axis=1, keepdims=True) - inside
+    share = everything / np.maximum(everything.sum(axis=1, keepdims=True), 1)
+    known = np.where(share > 0, share, 1)
+    ratios = np.log((target + PRIOR * known) / (target.sum(axis=1, keepdims=True) + PRIOR) / known)
+    return np.where(share > 0, ratios, 0).tolist()
+
+
+def least_ratios(scored: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The least log_ratio to keep in each group that has trusted texts, from how those score.
+
+    It lies three times the distance between their quartiles below the lower one. A few texts show
+    too little of their spread, so FEW more are assumed to spread as in all groups. With fewer than
+    FEW trusted texts in all, there is no limit.
+    """
+    quartiles = scored.join(trusted, "id", "left_semi").groupBy("group").agg(
+        F.count("*").alias("n"), F.percentile_approx("log_ratio", [0.25, 0.75]).alias("q")).select(
+        "group", "n", F.col("q")[0].alias("lower"), (F.col("q")[1] - F.col("q")[0]).alias("spread"))
+    n, spread = quartiles.agg(F.sum("n"), F.sum(F.col("n") * F.col("spread")) / F.sum("n")).first()
+    spread = (F.col("n") * F.col("spread") + FEW * (spread or 0.0)) / (F.col("n") + FEW)
+    return quartiles.where(F.lit((n or 0) >= FEW)).select(F.col("group").alias("of_group"), (F.col("lower") - 3 * spread).alias("least"))
 
 
 def apply_quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        least_ratio: float = -0.06) -> DataFrame:
+                        group_col: str | None = None) -> DataFrame:
     """One row for each row of docs: rule measures, log_ratio for each n-gram, and the verdict kept.
 
     A text fails the base rules with under 50 words or with over half of its words in repeated
-    windows; null and empty texts do. Of the others those are kept whose mean log ratio is at
-    least least_ratio: below it, a text is made of what the trusted texts (ids in trusted, null
-    ids ignored) lack. Without trusted texts, every ratio is 0. Repeated rows are judged each.
+    windows; null and empty texts do. Of the others those go whose mean log ratio is far below that
+    of the trusted texts (ids in trusted, null ids ignored) of their group: they are made of what
+    trusted texts lack. Groups, such as languages, keep a text from falling because few trusted ones
+    are of its kind; a group without any loses none. Repeated rows are judged each.
     """
-    texts = id_and_text(docs, id_col, text_col)
-    ratios = log_ratios(texts, trusted.select(F.col(f"`{id_col}`").alias("id")))
-    table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")  # folded to a constant
+    group = F.col(f"`{group_col}`") if group_col else F.lit(0)
+    ids = trusted.select(F.col(f"`{id_col}`").alias("id"))
+    tables = F.array(*(F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
+                       for ratios in log_ratios(id_and_text(docs, id_col, text_col), ids)))  # folded to a constant
 
     def log_ratio(hashes: Column) -> Column:
-        return let(hashed_ngrams(hashes), lambda grams: F.aggregate(
-            grams, F.lit(0.0), lambda so_far, bucket: so_far + F.get(table, bucket.cast("int"))) / F.greatest(F.size(grams), F.lit(1)))
+        return let(F.get(tables, F.col("fold")), lambda table: let(hashed_ngrams(hashes), lambda grams: F.aggregate(
+            grams, F.lit(0.0), lambda so_far, bucket: so_far + F.get(table, bucket.cast("int"))) / F.greatest(F.size(grams), F.lit(1))))
 
     def measure(words: Column) -> Column:
         return let(hashes_of(words), lambda hashes: F.struct(
             F.size(words).cast("long").alias("n_words"), F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
             repeated_words(hashes).cast("long").alias("n_repeat_words"), log_ratio(hashes).alias("log_ratio")))
 
-    measured = texts.select(
-        F.col("id").alias(id_col), F.explode(F.array(let(words_of(F.col("text")), measure))).alias("m"),
+    texts = docs.select(F.col(f"`{id_col}`").alias("id"), group.alias("group"),
+                        F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text"))
+    measured = texts.withColumn("fold", fold_of(F.col("text"))).select(
+        "id", "group", F.explode(F.array(let(words_of(F.col("text")), measure))).alias("m"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         duplicate_lines(F.col("text")).cast("long").alias("n_dup_lines"))
     failed = (F.col("m.n_words") < 50) | (100 * F.col("m.n_repeat_words") > 50 * F.col("m.n_words"))
-    return measured.select(id_col, "m.n_words", "m.word_chars", "n_symbols", "n_dup_lines", "m.n_repeat_words",
-                           failed.alias("base_failed"), (~failed & (F.col("m.log_ratio") >= least_ratio)).alias("kept"),
-                           "m.log_ratio")
+    path = new_work_dir(docs.sparkSession, "quality-rules")
+    measured.select("id", "group", "m.*", "n_symbols", "n_dup_lines", failed.alias("base_failed")).write.parquet(path)
+    scored = docs.sparkSession.read.parquet(path)  # texts are measured once: the limits come from the trusted ones' scores
+    limits = F.broadcast(least_ratios(scored.where("not base_failed"), ids))  # one row for each group
+    return scored.join(limits, F.col("group").eqNullSafe(F.col("of_group")), "left").select(
+        F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & F.coalesce(F.col("log_ratio") >= F.col("least"), F.lit(True))).alias("kept"), "log_ratio")
 
 
 def document_rules(spark: SparkSession, tables: str) -> DataFrame:
-    """Rule measures and verdict for every document, with those labelled as good as the trusted texts."""
+    """Rule measures and verdict for every document, with those labelled as good as the trusted texts of their language."""
     trusted = spark.read.parquet(f"{tables}/labels.parquet").where("quality = 1")
-    return apply_quality_rules(read_documents(spark, tables), trusted)
+    return apply_quality_rules(read_documents(spark, tables), trusted, group_col="lang")

@@ -88,6 +88,18 @@ def test_unlike_texts_are_not_kept(spark):
     assert kept == set(range(60))
 
 
+def test_clean_texts_are_kept_where_few_are_trusted(spark):
+    rng = random.Random(12)
+    common, rare = ([[sentence(rng, 1).lower().strip(".") for _ in range(n)] for _ in range(2)] for n in (40, 3000))
+    texts = [" ".join(rng.choices(common[lang], k=80) + rng.choices(rare[lang], k=40)) for lang in [0] * 120 + [1] * 60]
+    copied = " ".join(rng.choices(common[0], k=80) + [sentence(rng, 1) for _ in range(40)])
+    junk = [" ".join(w.upper() + "!!" for w in rng.choices(common[0], k=120)) for _ in range(20)]
+    docs = documents(spark, texts + [copied] * 60 + junk, ["aa"] * 120 + ["bb"] * 60 + ["aa"] * 80)
+    trusted = docs.where("doc_id < 50 or doc_id between 120 and 125")  # most of one language, few of the other, no copy
+    kept = {r.doc_id for r in apply_quality_rules(docs, trusted, group_col="lang").where("kept").collect()}
+    assert kept == set(range(240))
+
+
 def test_leaks_in_whole_and_in_other_words(spark):
     rng = random.Random(6)
     items = [" ".join(sentence(rng, n // 2) for _ in range(2)) for n in (16, 50, 150)] + [None, ""]
