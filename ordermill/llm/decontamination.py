@@ -27,6 +27,8 @@ SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 BLOCK = 32
 #: Words more frequent than this tell nothing about a passage.
 TOO_FREQUENT = 1 / 1000
+#: A window that has this part of a passage's weight is compared word by word.
+CONTAINED = 0.5
 #: Rows of the sketch that stands for all passages of the corpus.
 SKETCH = 64
 
@@ -76,6 +78,13 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - unmatched.bit_count()
 
 
+def closest(sought: list[int], words: list[int]) -> list[int]:
+    """The stretch of words, twice as long as sought, that has most of it in order. Few words are soon found scattered."""
+    size = len(sought)
+    return max((words[i: i + 2 * size] for i in range(0, max(1, len(words) - size), max(1, size // 2))),
+               key=lambda stretch: common_subsequence(sought, stretch))
+
+
 def last_sentence(text: str) -> str:
     return [s for s in re.split(r"(?<=[.!?])\s+|\n", text) if s.strip()][-1]
 
@@ -159,7 +168,9 @@ def searcher(texts: DataFrame, items: list, kind: StructType, least_cosine: floa
     rows = np.zeros((len(item_of), size), np.float32)
     np.add.at(rows, (passage, vocabulary.places(words)), weights[vocabulary.places(words)])
     told = np.linalg.norm(rows, axis=1) > 0
-    rows, item_of = rows[told] / np.linalg.norm(rows[told], axis=1, keepdims=True), item_of[told]
+    rows, item_of = rows[told], item_of[told]
+    norms = np.linalg.norm(rows, axis=1)
+    rows /= norms[:, None]
     if not len(rows):
         return None
 
@@ -191,12 +202,16 @@ def searcher(texts: DataFrame, items: list, kind: StructType, least_cosine: floa
         energy[follows] += energy[follows + 1]
         cosine = likeness / np.sqrt(np.maximum(energy, 1e-9))[:, None]
         begin = np.searchsorted(text, np.arange(batch.num_rows))  # each text's first block
-        for at, passage in zip(*np.nonzero(cosine >= least_cosine)):
+        # In a window that is much longer than a passage the cosine is small even if all of it is there.
+        for at, passage in zip(*np.nonzero((cosine >= least_cosine) | (likeness >= CONTAINED * norms))):
             row, item = int(text[at]), int(item_of[passage])
             sought, answer = item_words[item], answer_words[item]
             middle = first[row] + (at - begin[row]) * BLOCK
             near = words[max(first[row], middle - len(sought)): min(first[row + 1], middle + 2 * BLOCK + len(sought))].tolist()
             share = common_subsequence(sought, near) / len(sought)
+            if share >= paraphrase and cosine[at, passage] < least_cosine:
+                near = closest(sought, near)
+                share = common_subsequence(sought, near) / len(sought)
             known = found[row].get(item, {"share": 0.0, "cosine": 0.0})
             if share < paraphrase or (share, cosine[at, passage]) <= (known["share"], known["cosine"]):
                 continue

@@ -116,6 +116,19 @@ def test_leaks_in_whole_and_in_other_words(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0 and find_leaks(empty(spark), benchmark).count() == 0
 
 
+def test_short_items_are_found_in_long_texts(spark):
+    rng = random.Random(14)
+    frequent = [sentence(rng, 1).lower().strip(".") for _ in range(20)]
+    own = [" ".join(w for _ in range(150) for w in (rng.choice(frequent), sentence(rng, 1))) for _ in range(30)]
+    words = [sentence(rng, 1).lower().strip(".") for _ in range(3)]
+    item = f"{frequent[0]} {words[0]} {frequent[1]} {words[1]} {words[2]}"
+    scattered = own[1].split()
+    scattered[100:150:10] = item.split()
+    texts = own + [" ".join([*own[0].split()[:145], item, *own[0].split()[145:]]), " ".join(scattered)]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [(r.doc_id, r.share) for r in find_leaks(documents(spark, texts), benchmark).collect()] == [(30, 1.0)]
+
+
 def test_common_subsequence():
     assert common_subsequence([1, 2, 3, 4, 2], [2, 9, 3, 2]) == 3 and common_subsequence([1], []) == 0
 
