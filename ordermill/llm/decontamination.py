@@ -85,8 +85,13 @@ def closest(sought: list[int], words: list[int]) -> list[int]:
                key=lambda stretch: common_subsequence(sought, stretch))
 
 
-def last_sentence(text: str) -> str:
-    return [s for s in re.split(r"(?<=[.!?])\s+|\n", text) if s.strip()][-1]
+def answer_in(text: str) -> str:
+    """The last sentence; of a single one the last clause, or the last third of its words if that is no real part."""
+    sentences = [s for s in re.split(r"(?<=[.!?])\s+|\n", text) if s.strip()]
+    if len(sentences) > 1:
+        return sentences[-1]
+    words, clause = text.split(), re.split(r"[,;:]\s+", text.strip())[-1]
+    return clause if 3 <= len(clause.split()) <= len(words) / 2 else " ".join(words[-max(1, len(words) // 3):])
 
 
 def leak_columns(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
@@ -96,7 +101,7 @@ def leak_columns(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
 
     share is the part of the item's words that the document has in order. From `verbatim` on it
     is enough; from `paraphrase` on the answer must be there too: answer_col, or else the item's last
-    sentence. Null and empty texts and items, and items of frequent words alone, match nothing.
+    sentence, or the end of its only one. Null and empty texts and items, and items of frequent words alone, match nothing.
     Repeated items each match. The benchmark is read to the driver and taken in blocks of
     items_at_once; for each block one pass over docs finds the latent space, and a second searches.
     """
@@ -131,7 +136,7 @@ def searcher(texts: DataFrame, items: list, kind: StructType, least_cosine: floa
     hasher = StretchHasher()
     words, first = word_hashes(pa.array([row[1] for row in items]), SEPARATORS, hasher)
     item_words = [words[a:b].tolist() for a, b in zip(first, first[1:])]
-    answers, first_answer = word_hashes(pa.array([row[2] or last_sentence(row[1]) for row in items]), SEPARATORS, hasher)
+    answers, first_answer = word_hashes(pa.array([row[2] or answer_in(row[1]) for row in items]), SEPARATORS, hasher)
     answer_words = [answers[a:b].tolist() for a, b in zip(first_answer, first_answer[1:])]
     if not len(words):
         return None

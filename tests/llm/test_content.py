@@ -129,6 +129,16 @@ def test_short_items_are_found_in_long_texts(spark):
     assert [(r.doc_id, r.share) for r in find_leaks(documents(spark, texts), benchmark).collect()] == [(30, 1.0)]
 
 
+def test_items_of_one_sentence_are_found_reworded(spark):
+    rng = random.Random(15)
+    items = [sentence(rng, 24), sentence(rng, 18)[:-1] + ", " + sentence(rng, 6).lower()]
+    own = [" ".join(sentence(rng, 12) for _ in range(15)) for _ in range(30)]
+    reworded = [" ".join("otherwise" if i in (1, 4, 7, 9, 11, 14) else w for i, w in enumerate(item.split())) for item in items]
+    texts = own + [f"{own[i]} {text} {own[i + 2]}" for i, text in enumerate(reworded)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(documents(spark, texts), benchmark).collect()} == {(30, 0), (31, 1)}
+
+
 def test_common_subsequence():
     assert common_subsequence([1, 2, 3, 4, 2], [2, 9, 3, 2]) == 3 and common_subsequence([1], []) == 0
 
