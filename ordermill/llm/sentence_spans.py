@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -14,39 +15,76 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from ordermill.llm.texts import bounded, id_and_text, id_type, read_documents
 from ordermill.session import new_work_dir
 
+MARKS = r".!?\n。！？｡؟۔।॥"
 #: A sentence ends with its closing marks or line, and the white space after them.
-SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*\s*|[.!?\n]+\s*")
-#: A longer sentence counts as several of at most 20 words, so that long ones don't hide a passage.
-PART = re.compile(r"\s*(?:\S+\s*){1,20}|\s+")
+SENTENCE = re.compile(rf"[^{MARKS}]+[{MARKS}]*\s*|[{MARKS}]+\s*")
+END = re.compile(f"[{MARKS}]")
+#: Characters of scripts that don't space words; two count as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+CHARACTER = re.compile(f"[{UNSPACED}]")
+WORD = re.compile(rf"\s*(?:[{UNSPACED}]|[^\s{UNSPACED}]+)\s*|\s+")
+
+
+def count_words(sentence: str) -> int:
+    return len(sentence.split()) + (0 if sentence.isascii() else len(CHARACTER.findall(sentence)) // 2)
+
+
+def parts_of(sentence: str) -> list[str]:
+    """The sentence, cut after about every fifth pair of words if it is long.
+
+    The words themselves say where, so a passage has the same parts wherever in a sentence it begins.
+    """
+    if sentence.count(" ") < 20 and (sentence.isascii() or count_words(sentence) < 20):
+        return [sentence]
+    parts, begin, before = [], 0, ""
+    words = WORD.findall(sentence)
+    for i, word in enumerate(words):
+        word = word.strip().lower()
+        if xxhash.xxh3_64_intdigest(f"{before} {word}") % 5 == 0:
+            parts.append("".join(words[begin: i + 1]))
+            begin = i + 1
+        before = word
+    return parts + ["".join(words[begin:])] if begin < len(words) else parts
 
 
 def split_sentences(text: str) -> list[str]:
-    """Sentences in order; joined they are the text."""
-    return [part for sentence in SENTENCE.findall(text)
-            for part in ([sentence] if sentence.count(" ") < 20 else PART.findall(sentence))]
-
-
-def span_hashes(sentences: list[str], run: int, min_words: int) -> Iterator[tuple[int, int, int]]:
-    """(hash, first, last) of the shortest run from each sentence on that has enough sentences and words."""
-    words = [sentence.lower().split() for sentence in sentences]
-    digests = [xxhash.xxh3_128_digest(" ".join(w)) for w in words]
-    last, counted = -1, 0
-    for first in range(len(sentences)):
-        while last < len(sentences) - 1 and (last - first + 1 < run or counted < min_words):
+    """Sentences and parts of long ones in order; joined they are the text."""
+    return [part for sentence in SENTENCE.findall(text) for part in parts_of(sentence)]
+
+
+def span_hashes(sentences: list[str], run: int, min_words: int, long_run: int) -> Iterator[tuple[int, int, int]]:
+    """(hash, first, last) of the shortest runs from and up to each sentence with enough sentences and words, or long_run words."""
+    digests = [xxhash.xxh3_128_digest(" ".join(sentence.lower().split())) for sentence in sentences]
+    words = [count_words(sentence) for sentence in sentences]
+    ends = [END.search(sentence) is not None for sentence in sentences[:-1]] + [True]  # parts make one sentence together
+    words, ends = [0, *accumulate(words)], [0, *accumulate(ends)]
+
+    def enough(first: int, last: int) -> bool:
+        counted = words[last + 1] - words[first]
+        return counted >= long_run or ends[last + 1] - ends[first] >= run and counted >= min_words
+
+    spans, first, last = set(), 0, 0
+    for start in range(len(sentences)):
+        while last < len(sentences) and not enough(start, last):
             last += 1
-            counted += len(words[last])
-        if last - first + 1 < run or counted < min_words:
-            return
+        if last == len(sentences):
+            break
+        spans.add((start, last))
+    for end in range(len(sentences)):  # without these, the end of a passage could stay
+        while first < end and enough(first + 1, end):
+            first += 1
+        if enough(first, end):
+            spans.add((first, end))
+    for first, last in sorted(spans):
         yield xxhash.xxh3_64_intdigest(b"".join(digests[first: last + 1])) - (1 << 63), first, last
-        counted -= len(words[first])
 
 
 def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = 3,
-                          min_words: int = 12) -> DataFrame:
+                          min_words: int = 12, long_run: int = 30) -> DataFrame:
     """What is left of each document that loses sentences: (id_col, n_sentences, n_removed, text).
 
-    Spans of at least `run` sentences and min_words words are compared without regard to case and
-    white space. Of equal spans the one with the smallest id, and there the earliest, stays; every
+    Spans of at least `run` sentences and min_words words, or of long_run words, are compared without
+    regard to case and white space. Long sentences are taken in parts, which n_sentences counts each. Of equal spans the one with the smallest id, and there the earliest, stays; every
     sentence that another covers goes, within a document too. Documents without such a span, null
     and empty texts among them, have no row. Rows that repeat an id and text are one document and
     get the same row each; a null id is an id like others and comes first.
@@ -61,7 +99,7 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
         for batch in bounded(batches):
             rows, hashes, firsts, lasts = [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                for value, first, last in span_hashes(split_sentences(text), run, min_words):
+                for value, first, last in span_hashes(split_sentences(text), run, min_words, long_run):
                     rows.append(row)
                     hashes.append(value)
                     firsts.append(first)

@@ -89,6 +89,15 @@ def test_later_repeats_of_a_passage_go(spark):
     assert got[5].text == ""
 
 
+def test_passages_within_sentences_are_found(spark):
+    rng = random.Random(16)
+    inner = sentence(rng, 60)[:-1].lower()
+    spliced = " ".join(sentence(rng, 18) for _ in range(3))[:-1]
+    unspaced = "".join("".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(15)) + "。" for _ in range(4))  # random characters
+    texts = [f"{sentence(rng, n)[:-1]} {passage} {sentence(rng, n + 3)}" for passage in (inner, spliced, unspaced) for n in (7, 12)]
+    assert {r.doc_id for r in remove_repeated_spans(documents(spark, texts)).collect()} == {1, 3, 5}
+
+
 def test_sentences_join_to_the_text():
     for text in ["", " \n", "One. Two!? Three", "a.b\n\n c" + " d" * 50, "..."]:
         assert "".join(split_sentences(text)) == text
