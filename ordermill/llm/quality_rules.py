@@ -70,8 +70,14 @@ def log_ratios(texts: DataFrame, trusted: DataFrame) -> list[list[float]]:
     """
     # There can be as many trusted ids as texts, so neither side is ever broadcast.
     marked = texts.join(trusted.select("id").distinct().withColumn("trusted", F.lit(1)).hint("merge"), "id", "left")
-    ngrams = marked.select("trusted", (fold_of(F.col("text")) * BUCKETS).alias("offset"),
-                           F.explode(let(hashes_of(words_of(F.col("text"))), hashed_ngrams)).alias("bucket"))
+    pairs = marked.select("trusted", (fold_of(F.col("text")) * BUCKETS).alias("offset"), words_of(F.col("text")).alias("words")).select(
+        "trusted", "offset", F.inline(F.arrays_zip(F.col("words").alias("word"), F.slice(
+            "words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0))).alias("following"))))
+    # Plain columns of exploded words run in compiled code; array functions would be interpreted.
+    hashed = pairs.select("trusted", "offset", F.xxhash64("word").alias("hash"), F.when(
+        F.col("following").isNotNull(), F.xxhash64(F.xxhash64("word"), F.xxhash64("following"))).alias("pair"))
+    ngrams = hashed.select("trusted", "offset", F.explode(F.array("hash", "pair")).alias("hash")).where("hash is not null").select(
+        "trusted", "offset", F.col("hash").bitwiseAND(BUCKETS - 1).alias("bucket"))
     counts = ngrams.groupBy((F.col("offset") + F.col("bucket")).alias("place")).agg(
         F.count("*").alias("n"), F.count("trusted").alias("of_trusted")).collect()  # FOLDS * BUCKETS rows at most
     inside = np.zeros((2, FOLDS * BUCKETS))
