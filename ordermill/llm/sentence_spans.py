@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from ordermill.llm.sieve import sieve
 from ordermill.llm.texts import bounded, id_and_text, id_type, read_documents
 from ordermill.session import new_work_dir
 
@@ -81,13 +82,13 @@ def span_hashes(sentences: list[str], run: int, min_words: int, long_run: int) -
 
 def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = 3,
                           min_words: int = 12, long_run: int = 30) -> DataFrame:
-    """What is left of each document that loses sentences: (id_col, n_sentences, n_removed, text).
+    """What is left of each document: (id_col, n_removed, text), a row for each row of docs.
 
     Spans of at least `run` sentences and min_words words, or of long_run words, are compared without
-    regard to case and white space. Long sentences are taken in parts, which n_sentences counts each. Of equal spans the one with the smallest id, and there the earliest, stays; every
-    sentence that another covers goes, within a document too. Documents without such a span, null
-    and empty texts among them, have no row. Rows that repeat an id and text are one document and
-    get the same row each; a null id is an id like others and comes first.
+    regard to case and white space. Long sentences are taken in parts, which n_removed counts each.
+    Of equal spans the one with the smallest id, and there the earliest, stays; every sentence that
+    another covers goes, within a document too. Rows that repeat an id and text are one document and
+    get the same row each; a null id is an id like others and comes first. Null texts become empty.
     """
     spark = docs.sparkSession
     read = id_and_text(docs, id_col, text_col).withColumn("digest", F.xxhash64("text"))
@@ -108,29 +109,37 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 batch.column(0).take(pa.array(rows, pa.int64())), batch.column(2).take(pa.array(rows, pa.int64())),
                 pa.array(hashes, pa.int64()), pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32())], names=spans_schema.names)
 
-    path = new_work_dir(spark, "sentence-spans")
-    read.mapInArrow(find, spans_schema).write.parquet(path)  # read twice below
-    spans = spark.read.parquet(path)
+    def stored(rows: DataFrame) -> DataFrame:
+        path = new_work_dir(spark, "sentence-spans")
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
+    spans = stored(read.mapInArrow(find, spans_schema))
+    # Few spans repeat. Their hashes are counted alone, so the others never move with their places.
+    may_repeat = sieve(spans.groupBy("hash").count().where("count > 1").select("hash"))
+    spans = spans.where(may_repeat(F.col("hash")))
     place = F.struct("id", "digest", "first")
     repeated = spans.groupBy("hash").agg(F.min(place).alias("kept"), F.max(place).alias("other")).where("kept != other")
     later = spans.join(repeated.select("hash", "kept"), "hash").where(place != F.col("kept"))
-    covered = later.groupBy("id", "digest").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-    rest_schema = StructType([StructField(id_col, kind), StructField("n_sentences", LongType()),
-                              StructField("n_removed", LongType()), StructField("text", StringType())])
+    covered = stored(later.groupBy("id", "digest").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
+    may_lose = sieve(covered.select("digest"))
+    rest_schema = StructType([StructField(id_col, kind), StructField("n_removed", LongType()), StructField("text", StringType())])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             rows = []
             for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 sentences = split_sentences(text)
-                gone = {i for span in spans for i in range(span["first"], span["last"] + 1)}
-                rows.append((len(sentences), len(gone), "".join(s for i, s in enumerate(sentences) if i not in gone)))
+                gone = {i for span in spans or () for i in range(span["first"], span["last"] + 1)}
+                rows.append((len(gone), "".join(s for i, s in enumerate(sentences) if i not in gone)))
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows))], names=rest_schema.names)
 
     same = (read["id"].eqNullSafe(covered["id"])) & (read["digest"] == covered["digest"])
-    return read.join(covered, same).select(read["id"], "text", "spans").mapInArrow(remove, rest_schema)
+    whole = read.where(~may_lose(F.col("digest"))).select(read["id"].alias(id_col), F.lit(0).cast("long").alias("n_removed"), "text")
+    return whole.union(read.where(may_lose(F.col("digest"))).join(covered, same, "left").select(
+        read["id"], "text", "spans").mapInArrow(remove, rest_schema))
 
 
 def documents_without_repeated_spans(spark: SparkSession, tables: str) -> DataFrame:
-    """The documents that repeat passages of others, without those passages."""
+    """Every document, without the passages that it repeats from others."""
     return remove_repeated_spans(read_documents(spark, tables))

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.llm.graphs import connected_components
 from ordermill.llm.near_duplicates import bands_for, drop_near_duplicates, join_near_duplicates
@@ -27,6 +28,10 @@ def similar_texts(seed=1):
     return texts + texts[:3] + ["Too short"] * 2
 
 
+def xxhash64(spark, text):
+    return spark.range(1).select(F.xxhash64(F.lit(text))).first()[0]
+
+
 def grams(text):
     words = (text or "").lower().split()
     return {tuple(words[i: i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
@@ -83,8 +88,11 @@ def test_later_repeats_of_a_passage_go(spark):
     passage = " ".join(sentence(rng, 17) for _ in range(3))
     own = [" ".join(sentence(rng, 8) for _ in range(5)) for _ in range(6)]
     texts = [f"{a}\n{passage}\n{b}" for a, b in zip(own[:3], own[3:])] + [own[0].split(". ")[0] + ".", sentence(rng, 60)]
-    got = {r.doc_id: r for r in remove_repeated_spans(with_odd_rows(spark, documents(spark, [*texts, texts[-1].upper()]))).collect()}
-    assert set(got) == {1, 2, 5}  # the first holder keeps the passage, one long sentence counts as a passage too
+    docs = with_odd_rows(spark, documents(spark, [*texts, texts[-1].upper()]))
+    rows = remove_repeated_spans(docs).collect()
+    assert sorted(str(r.doc_id) for r in rows) == sorted(str(r.doc_id) for r in docs.collect())
+    got = {r.doc_id: r for r in rows}
+    assert {i for i, r in got.items() if r.n_removed} == {1, 2, 5}  # the first holder keeps the passage, one long sentence counts as a passage too
     assert passage not in got[1].text and own[1] in got[1].text and own[4] in got[1].text
     assert got[5].text == ""
 
@@ -95,7 +103,32 @@ def test_passages_within_sentences_are_found(spark):
     spliced = " ".join(sentence(rng, 18) for _ in range(3))[:-1]
     unspaced = "".join("".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(15)) + "。" for _ in range(4))  # random characters
     texts = [f"{sentence(rng, n)[:-1]} {passage} {sentence(rng, n + 3)}" for passage in (inner, spliced, unspaced) for n in (7, 12)]
-    assert {r.doc_id for r in remove_repeated_spans(documents(spark, texts)).collect()} == {1, 3, 5}
+    assert {r.doc_id for r in remove_repeated_spans(documents(spark, texts)).where("n_removed > 0").collect()} == {1, 3, 5}
+
+
+def test_removed_passages_equal_comparing_all_runs(spark):
+    """Short sentences, ids that are null or repeated, and texts that stand there twice."""
+    rng = random.Random(21)
+    pool = [sentence(rng, 5) for _ in range(30)]
+    rows = [(rng.choice([None, *range(25)]), " ".join(rng.choices(pool[:6] if i % 4 else pool, k=rng.randint(0, 7)))) for i in range(60)]
+    docs = spark.createDataFrame(rows + rows[:5], "doc_id long, text string").repartition(3)
+    first, spans = {}, []
+    for doc in sorted({(r[0] is not None, r[0] or 0, xxhash64(spark, r[1]), r[1]) for r in rows}):
+        sentences = split_sentences(doc[3])
+        for start in range(len(sentences) - 2):
+            run = " ".join(s.strip().lower() for s in sentences[start: start + 3])
+            spans.append((doc, start, run))
+            first.setdefault(run, (doc, start))
+    gone = {}
+    for doc, start, run in spans:
+        if first[run] != (doc, start):
+            gone.setdefault(doc[:2] + doc[3:], set()).update(range(start, start + 3))
+    expected = []
+    for doc_id, text in rows + rows[:5]:
+        lost = gone.get((doc_id is not None, doc_id or 0, text), set())
+        expected.append((str(doc_id), len(lost), "".join(s for i, s in enumerate(split_sentences(text)) if i not in lost)))
+    got = [(str(r.doc_id), r.n_removed, r.text) for r in remove_repeated_spans(docs).collect()]
+    assert sum(n > 0 for _, n, _ in got) > 10 and sorted(got) == sorted(expected)
 
 
 def test_sentences_join_to_the_text():
