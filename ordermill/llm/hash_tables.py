@@ -63,26 +63,29 @@ def blocks_of(found: Iterator[Sums], bits: int) -> Iterator[pa.RecordBatch]:
         yield cut(*merged(held))
 
 
-def store(blocks: DataFrame, folder: str, width: int, kind: str, describe: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+def store(blocks: DataFrame, folder: str, bits: int, width: int, kind: str, describe: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Write the table with all blocks' sums (width of them for each hash) as numbers of a kind.
 
     Returns the total of describe(sums) over all parts. A part that a second attempt writes again is the same.
     """
-    def write(rows: pa.Table) -> pa.Table:
-        hashes, sums = merged([(np.frombuffer(h, np.uint64), np.frombuffer(s, np.float64).reshape(-1, width))
-                               for h, s in zip(rows["hashes"].to_pylist(), rows["sums"].to_pylist())])
-        sums = np.rint(sums)
-        files, path = FileSystem.from_uri(folder)
-        files.create_dir(path)
-        for name, values in (("hashes", hashes), ("sums", sums.astype(kind))):
-            own = f"{path}/{uuid.uuid4().hex}"
-            with files.open_output_stream(own) as out:
-                out.write(np.ascontiguousarray(values).data)
-            files.move(own, f"{path}/{rows['part'][0].as_py()}.{name}")
-        place = np.asarray(describe(sums), np.float64)
-        return pa.table({"place": pa.array(np.arange(len(place), dtype=np.int32)), "total": place})
-
-    found = blocks.groupBy("part").applyInArrow(write, "place int, total double").groupBy("place").sum("total").collect()
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))]
+        for part in sorted({row[0] for row in rows}):
+            hashes, sums = merged([(np.frombuffer(h, np.uint64), np.frombuffer(s, np.float64).reshape(-1, width))
+                                   for p, h, s in rows if p == part])
+            sums = np.rint(sums)
+            files, path = FileSystem.from_uri(folder)
+            files.create_dir(path)
+            for name, values in (("hashes", hashes), ("sums", sums.astype(kind))):
+                own = f"{path}/{uuid.uuid4().hex}"
+                with files.open_output_stream(own) as out:
+                    out.write(np.ascontiguousarray(values).data)
+                files.move(own, f"{path}/{part}.{name}")
+            totals = np.asarray(describe(sums), np.float64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(totals), dtype=np.int32)), pa.array(totals)], names=["place", "total"])
+
+    # Each part has a task of its own, so none merges several at once.
+    found = blocks.repartitionById(1 << bits, "part").mapInArrow(write, "place int, total double").groupBy("place").sum("total").collect()
     return np.array([total for _, total in sorted(found)])
 
 

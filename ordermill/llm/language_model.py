@@ -22,9 +22,10 @@ from ordermill.session import new_work_dir
 
 END = np.uint64(0x5851F42D4C957F2D)
 WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-#: Text bytes to a part of a table; a part is merged in one task's memory. Workers can map some 2**14 parts at most.
+#: Text bytes to a part of a table; a part is merged in one task's memory. A process may map some
+#: 2**16 files, and each part of the two tables has two.
 PART_BYTES = 1 << 25
-MOST_BITS = 14
+MOST_BITS = 13
 SCORES = ("n_tokens", LongType()), ("n_known", LongType()), ("base_score", DoubleType()), ("score", DoubleType())
 
 
@@ -83,7 +84,7 @@ class LanguageModel:
             yield from blocks_of(((hashes, np.ones((len(hashes), 1))) for hashes in pairs), bits)
 
         both = texts.select(F.lit(0).alias("id"), "text")
-        of_pairs = store(both.mapInArrow(count_pairs, BLOCKS), f"{folder}/pairs", 1, "f4", lambda sums: count_of_counts(sums[:, 0]))
+        of_pairs = store(both.mapInArrow(count_pairs, BLOCKS), f"{folder}/pairs", bits, 1, "f4", lambda sums: count_of_counts(sums[:, 0]))
         self.pairs = pairs_folder = worker_folder(spark, f"{folder}/pairs")
 
         def count_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +102,7 @@ class LanguageModel:
 
             yield from blocks_of((sums_of(tokens_of(batch.column(1), hasher)[0]) for batch in bounded(batches)), bits)
 
-        of_words = store(both.mapInArrow(count_neighbours, BLOCKS), f"{folder}/words", 5, "f8", lambda sums: [
+        of_words = store(both.mapInArrow(count_neighbours, BLOCKS), f"{folder}/words", bits, 5, "f8", lambda sums: [
             len(sums), sums[:, 0].sum(), sums[:, 4].sum(), *count_of_counts(sums[:, 4])])
         self.words = worker_folder(spark, f"{folder}/words")
         known, tokens, self.n_pairs, *counts = of_words if len(of_words) else np.zeros(7)
