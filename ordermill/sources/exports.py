@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 from ordermill.config import NULL_TOKENS
 from ordermill.functions.text import null_if_token
 from ordermill.schemas import BOOKKEEPING_TYPES, EXPORT_LINE, EXPORTED_AT, KNOWN_EXPORT_COLUMNS
-from ordermill.session import new_work_dir
+from ordermill.sources.csv_records import read_csv_records
 
 
 def normalize_exports(raw: DataFrame, null_tokens=NULL_TOKENS) -> DataFrame:
@@ -80,33 +80,29 @@ def read_order_exports_csv(spark: SparkSession, path: str, null_tokens=NULL_TOKE
     """Read an export that arrives as a folder of CSV files, each with its own header.
 
     Fields are found by the header of their own file, so files may order columns differently;
-    quoted line breaks and doubled quotes are understood and nothing is trimmed (but in a file whose
-    lines end in CR LF, such a break inside a field reads as LF). Rows without an
+    quoted line breaks and doubled quotes are understood and nothing is trimmed. Rows without an
     export_line get their position over all files in the order of their names: 1, 2, and so on.
-    Raises when a file lacks a known column or has more than max_columns. A file is read by one
-    task, so large exports should arrive as many files.
+    Raises when a file lacks a known column or has more than max_columns. Large files are read by
+    many tasks (see read_csv_records).
     """
-    names = [f"c{i}" for i in range(max_columns + 1)]
-    records = spark.read.schema(", ".join(f"{name} string" for name in names)).options(
-        multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
-    staged = new_work_dir(spark, "csv-records")
-    records.select(F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_row"),
-                   F.array(*names).alias("_fields")).write.parquet(staged)
-    rows = spark.read.parquet(staged)
-    files = rows.groupBy("_file").agg(F.min("_row").alias("_header_row"), F.min_by("_fields", "_row").alias("_header"),
-                                      (F.count(F.lit(1)) - 1).alias("_n"))
+    rows = read_csv_records(spark, path, max_columns)
+    place = F.struct("_start", "_at")
+    files = rows.where("_at = 0").groupBy("_file").agg(F.min_by("_fields", place).alias("_header"), F.min(place).alias("_header_at"))
     bad = files.where(F.get("_header", F.lit(max_columns)).isNotNull() | (F.size(F.array_except(
         F.array(*(F.lit(name) for name, _ in KNOWN_EXPORT_COLUMNS)), "_header")) > 0)).select("_file").head(5)
     if bad:
         raise ValueError(f"export files lack known columns or have over {max_columns}: {', '.join(f._file for f in bad)}")
     header = [r[0] for r in files.select(F.posexplode("_header").alias("at", "name")).where("name is not null").groupBy(
         "name").agg(F.min("at").alias("at")).orderBy("at", "name").collect()]  # column names, not rows
-    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
-    numbered = rows.join(files.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))), "_file").where(
-        F.col("_row") > F.col("_header_row"))
+    # One row for each piece of a file: how many records stand before it, and how many headers up to it.
+    by_place = Window.orderBy("_file", "_start")
+    pieces = rows.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_file", "_start", (F.sum("_n").over(by_place) - F.col("_n")).alias("_before"), F.dense_rank().over(
+            Window.orderBy("_file")).alias("_headers"))
+    numbered = rows.join(files, "_file").where(place > F.col("_header_at")).join(pieces, ["_file", "_start"])
     fields = [F.get("_fields", F.array_position("_header", F.lit(name)).cast("int") - 1).alias(name) for name in header]
     if EXPORT_LINE not in header:
-        fields.append((F.col("_before") + F.col("_row") - F.col("_header_row")).alias(EXPORT_LINE))
+        fields.append((F.col("_before") + F.col("_at") + 1 - F.col("_headers")).alias(EXPORT_LINE))
     return normalize_exports(numbered.select(*fields), null_tokens)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ordermill.operators import cleaning as C
 from ordermill.schemas import CLEAN_LINE_TYPES
 from ordermill.sources.csv_lines import read_lines_csv, write_lines_csv
+from ordermill.sources.csv_records import read_csv_records
 from ordermill.sources.exports import ingest_csv_exports, normalize_exports, read_order_exports_csv
 from ordermill.sources.star import query_star, read_star
 from tests.builders import COLUMNS, export_rows, golden
@@ -67,6 +68,34 @@ def test_csv_files_may_order_columns_differently_and_rows_keep_file_order(spark)
         read_order_exports_csv(spark, folder)
 
 
+def test_one_large_file_is_read_in_pieces(spark):
+    """Records that piece boundaries cut, at every place a boundary can fall."""
+    columns = [c for c in COLUMNS if c not in ("export_line", "exported_at")]
+    folder = tempfile.mkdtemp(prefix="ordermill-export-file-")
+    # Reviews made up for the test, with more line breaks and quotes than real ones.
+    reviews = ['plain', 'a "b"\nc', '\n\n"', ' x,\r\ny ', '"' * 7, "long\n" * 60, 'é "\n" é'] * 12
+    for number, end in enumerate(("\n", "\r\n")):
+        with open(f"{folder}/{number}.csv", "w", newline="") as file:
+            writer = csv.writer(file, lineterminator=end)
+            writer.writerow(columns)
+            for i, review in enumerate(reviews):
+                row = dict.fromkeys(columns) | {"order_id": f"O{i}", "latest_customer_review": review}
+                writer.writerow([row[c] for c in columns])
+                if i % 5 == 0:
+                    file.write(end)  # blank lines count for nothing
+    expected = [(i + 1, f"O{i % len(reviews)}", review) for i, review in enumerate(reviews * 2)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (97, 333, 1 << 20):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+            pieces = read_csv_records(spark, folder, 30).select("_file", "_start").distinct().count()
+            assert pieces == 2 if size == 1 << 20 else pieces > 30
+            rows = read_order_exports_csv(spark, folder).select("export_line", "order_id", "latest_customer_review").collect()
+            assert sorted(map(tuple, rows)) == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_missing_known_column_fails(spark):
     with pytest.raises(ValueError):
         normalize_exports(golden(spark).drop("shopping_cart"))
