@@ -19,10 +19,12 @@ from ordermill.functions.dates import date_status, parse_mixed_dates
 from ordermill.functions.numbers import coerce_quantity, expected_total, total_deviation
 from ordermill.functions.text import apply_aliases, null_if_token, title_case
 from ordermill.schemas import EXPORT_LINE, EXPORTED_AT, KNOWN_EXPORT_NAMES, ORDER_COLUMNS
+from ordermill.session import new_work_dir
 
 CONSISTENT = "consistent"
 INCONSISTENT = "inconsistent"
 UNVERIFIABLE = "unverifiable"
+DIGEST = ("_digest_a", "_digest_b")
 
 
 def with_order_dates(exports: DataFrame, config: CleaningConfig = CleaningConfig()) -> DataFrame:
@@ -38,20 +40,41 @@ def fill_missing_review(df: DataFrame, config: CleaningConfig = CleaningConfig()
     return df.withColumn("latest_customer_review", F.coalesce(review, F.lit(config.review_default)))
 
 
+def content_columns(df: DataFrame) -> list[str]:
+    """The columns that say whether two rows are copies: all but export_line and exported_at."""
+    return [c for c in df.columns if c not in (EXPORT_LINE, EXPORTED_AT)]
+
+
+def row_digest(df: DataFrame, columns: list[str]) -> list[Column]:
+    """Two hashes, named in DIGEST, that agree only for rows equal in all columns; nulls are equal.
+
+    Hashing skips nulls, so their places are hashed too, and the second hash takes the columns in
+    reverse, so a collision in one doesn't carry over.
+    """
+    types = dict(df.dtypes)
+    # Adding 0 turns -0.0 into 0.0, which compares equal.
+    values = [F.col(c) + F.lit(0).cast(types[c]) if types[c] in ("double", "float") else F.col(c) for c in columns]
+    nulls = F.concat(F.lit(""), *(F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns))
+    return [F.xxhash64(nulls, *values).alias(DIGEST[0]), F.xxhash64(*reversed(values), nulls).alias(DIGEST[1])]
+
+
 def dedupe_rows(df: DataFrame) -> DataFrame:
     """Keep one row per group of rows equal in every column but export_line and exported_at.
 
-    The kept row is the one with the lowest export_line; `copies` counts the group. Nulls
-    compare equal and text compares exactly. Partial aggregation before the shuffle means
-    a row repeated many times costs one shuffled row per task, not one per copy.
+    The kept row is the one with the lowest export_line, which no two rows share; `copies` counts
+    the group. Nulls compare equal and text compares exactly. Only digests are shuffled to find the
+    groups. Those with copies are stored in the shared folder at once, so that Spark knows their size
+    and can leave the rows in place for the join where the groups are few enough to broadcast.
     """
-    data_cols = [c for c in df.columns if c not in (EXPORT_LINE, EXPORTED_AT)]
-    kept = df.groupBy(*data_cols).agg(
-        F.min(EXPORT_LINE).alias(EXPORT_LINE),
-        F.min_by(EXPORTED_AT, F.col(EXPORT_LINE)).alias(EXPORTED_AT),
-        F.count(F.lit(1)).alias("copies"),
-    )
-    return kept.select(EXPORT_LINE, EXPORTED_AT, *data_cols, "copies")
+    data_cols = content_columns(df)
+    digest = row_digest(df, data_cols)
+    repeated = df.select(EXPORT_LINE, *digest).groupBy(*DIGEST).agg(
+        F.min(EXPORT_LINE).alias("_first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    stored = new_work_dir(df.sparkSession, "repeated-rows")
+    repeated.write.parquet(stored)
+    first = F.col("_first").isNull() | (F.col(EXPORT_LINE) == F.col("_first"))
+    return df.select("*", *digest).join(df.sparkSession.read.parquet(stored), list(DIGEST), "left").where(first).select(
+        EXPORT_LINE, EXPORTED_AT, *data_cols, F.coalesce("copies", F.lit(1)).cast("long").alias("copies"))
 
 
 def normalize_warehouse(df: DataFrame) -> DataFrame:
@@ -191,12 +214,18 @@ def clean_line_columns(extras: list[str]) -> list[str]:
     return [EXPORT_LINE, "line_pos", EXPORTED_AT, *ORDER_COLUMNS, *extras, "product_name", "quantity"]
 
 
+def spread_rows(df: DataFrame) -> DataFrame:
+    """df, dealt over all cores if its few partitions would leave most of them idle, as those of a single small file do."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() <= cores // 2 else df
+
+
 def deduplicated_rows(exports: DataFrame, config: CleaningConfig = CleaningConfig()) -> DataFrame:
     """Rows with a usable date, review filled, after whole-row deduplication (with copies).
 
     `date` holds the parsed date-time from here on.
     """
-    dated = with_order_dates(exports, config)
+    dated = with_order_dates(spread_rows(exports), config)
     usable = dated.where(F.col("date_status") == "ok").withColumn("date", F.col("order_date")).drop(
         "order_date", "date_status"
     )

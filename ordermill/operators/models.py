@@ -115,7 +115,8 @@ def customer_return_model(star: Star, cutoff: dt.date, months: int = 6, past_per
 
     The model learns from the same question asked at earlier dates, whose answers lie before the
     cutoff. One aggregation gives each customer's history as of every date, so a customer with very
-    many orders is summed up before the shuffle.
+    many orders is summed up before the shuffle. While the history is too short to learn from, the
+    probability is an estimate that grows with the orders and falls with the time since the last.
     """
     as_of = F.array(*(F.add_months(F.lit(cutoff), -months * i) for i in range(past_periods + 1)))
     dated = star.fact_orders.select("customer_key", "date_key").join(star.dim_date.select("date_key", "full_date"), "date_key")
@@ -128,7 +129,11 @@ def customer_return_model(star: Star, cutoff: dt.date, months: int = 6, past_per
         F.max((age <= 0).cast("double")).alias("label")).where("recency is not null")
     features = [c for c in history.columns if c not in ("customer_key", "as_of", "label")]
     data = VectorAssembler(inputCols=features, outputCol="features").transform(history)
-    model = LogisticRegression(maxIter=50, regParam=0.001).fit(data.where(F.col("as_of") < F.lit(cutoff)))
-    scored = model.transform(data.where(F.col("as_of") == F.lit(cutoff)))
-    return scored.join(star.dim_customer.select("customer_key", "customer_id"), "customer_key").select(
-        "customer_id", vector_to_array("probability")[1].alias("p_return"))
+    past, now = data.where(F.col("as_of") < F.lit(cutoff)), data.where(F.col("as_of") == F.lit(cutoff))
+    if past.isEmpty():
+        orders, periods = F.expm1(f"orders_{1 << 20}"), F.expm1("recency") / (30 * months)
+        scored = now.withColumn("p_return", orders / (orders + 1 + periods))
+    else:
+        scored = LogisticRegression(maxIter=50, regParam=0.001).fit(past).transform(now).withColumn(
+            "p_return", vector_to_array("probability")[1])
+    return scored.join(star.dim_customer.select("customer_key", "customer_id"), "customer_key").select("customer_id", "p_return")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.config import CleaningConfig
-from ordermill.functions.carts import cart_is_valid, cart_items
 from ordermill.functions.dates import date_status, parse_mixed_dates
 from ordermill.functions.numbers import coerce_quantity, expected_total, total_deviation
+from ordermill.operators.cleaning import parse_carts
 from ordermill.schemas import EXPORT_LINE
 
 # Problems in the order they are checked.
@@ -31,8 +31,7 @@ def export_problems(exports: DataFrame, config: CleaningConfig = CleaningConfig(
     Needs only the row itself, so it also runs on a stream, batch by batch.
     """
     status = date_status(F.col("date"), parse_mixed_dates(F.col("date"), config.date_formats))
-    valid = cart_is_valid(F.col("shopping_cart"))
-    items = cart_items(F.col("shopping_cart"))
+    valid, items = F.col("cart_valid"), F.col("items")
     expected = expected_total(F.col("order_price"), F.col("coupon_discount"), F.col("delivery_charges"))
     pct = total_deviation(F.col("order_total"), expected)
     bad_quantity = F.exists(items, lambda e: F.coalesce(coerce_quantity(e["quantity"]) <= 0, F.lit(True)))
@@ -51,6 +50,6 @@ def export_problems(exports: DataFrame, config: CleaningConfig = CleaningConfig(
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks.items()]),
         lambda p: p.isNotNull(),
     )
-    return exports.select(EXPORT_LINE, "order_id", F.explode(found).alias("problem")).select(
+    return parse_carts(exports).select(EXPORT_LINE, "order_id", F.explode(found).alias("problem")).select(
         EXPORT_LINE, "problem", "order_id"
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ordermill.config import CleaningConfig
-from ordermill.functions.carts import cart_is_valid, cart_items
 from ordermill.functions.numbers import coerce_quantity as quantity_number
 from ordermill.functions.numbers import expected_total, total_deviation
 from ordermill.functions.text import apply_aliases, null_if_token, title_case
@@ -124,9 +123,8 @@ def consistent_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each export row's cart: whether it is valid and its entries."""
-    raw = raw_exports(spark, tables_dir)
-    return raw.select(EXPORT_LINE, cart_is_valid(F.col("shopping_cart")).alias("valid"),
-                      cart_items(F.col("shopping_cart")).alias("items"))
+    carts = C.parse_carts(raw_exports(spark, tables_dir).select(EXPORT_LINE, "shopping_cart"))
+    return carts.select(EXPORT_LINE, F.col("cart_valid").alias("valid"), "items")
 
 
 def empty_carts(spark: SparkSession, tables_dir: str) -> DataFrame:

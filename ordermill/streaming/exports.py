@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -97,7 +96,7 @@ def late_row_counts_stream(stream: DataFrame, output: str, checkpoint: str, max_
 class CleaningStreamTables:
     """Folders the streaming cleaning keeps, each partitioned by micro-batch id.
 
-    seen: the distinct content of every usable row so far, for deduplication across batches.
+    seen: a digest of every distinct usable row so far, for deduplication across batches.
     clean: clean lines. quarantine: rows held back, with a reason.
     orders: per touched order, its screened order-level values (when orders are tracked).
     """
@@ -147,13 +146,16 @@ def clean_batch(batch: DataFrame, batch_id: int, tables: CleaningStreamTables,
         EXPORT_LINE, "order_id", F.concat(F.col("date_status"), F.lit("_date")).alias("reason"),
         F.col("date").alias("value"))
     deduped = C.deduplicated_rows(batch, config)
-    content = [c for c in deduped.columns if c not in (EXPORT_LINE, EXPORTED_AT, "copies")]
+    content = [c for c in C.content_columns(deduped) if c != "copies"]
+    deduped = deduped.select("*", *C.row_digest(deduped, content)).checkpoint(eager=True)
+    digests = deduped.select(*C.DIGEST)
     seen = tables.committed(spark, tables.seen, before=batch_id)
     if seen is not None:
-        match = reduce(lambda a, b: a & b, [deduped[c].eqNullSafe(seen[c]) for c in content])
-        deduped = deduped.join(seen, match, "left_anti")
-    deduped = deduped.checkpoint(eager=True)
-    _write_batch(deduped.select(*content), tables.seen, batch_id)
+        # The batch is the small side: history is scanned for its digests, not shuffled.
+        known = seen.select(*C.DIGEST).join(digests, list(C.DIGEST), "left_semi").distinct()
+        deduped = deduped.join(known, list(C.DIGEST), "left_anti").checkpoint(eager=True)
+    _write_batch(deduped.select(*C.DIGEST), tables.seen, batch_id)
+    deduped = deduped.drop(*C.DIGEST)
     tagged = C.parse_carts(C.reconcile_totals(C.normalize_warehouse(deduped), config),
                            only_when=F.col("total_check") == C.CONSISTENT)
     stages = C.clean_stages(batch, config, tagged=tagged)
