@@ -39,22 +39,21 @@ def stream_clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
         "product_name", "quantity")
 
 
+def _revenue(spark: SparkSession, tables_dir: str, *keys: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-revenue")
+    tables = S.CleaningStreamTables(f"{work}/tables")
+    S.clean_stream(_stream(spark, tables_dir), tables, f"{work}/checkpoint", track_orders=True)
+    return S.revenue_so_far(spark, tables, *keys)
+
+
 def stream_customer_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and revenue per customer, kept current as export rows arrive."""
-    work = new_work_dir(spark, "stream-customers")
-    tables = S.CleaningStreamTables(f"{work}/tables")
-    output = f"{work}/customer_revenue"
-    S.clean_stream(_stream(spark, tables_dir), tables, f"{work}/checkpoint", summaries={output: S.customer_revenue})
-    return spark.read.parquet(output)
+    return _revenue(spark, tables_dir, "customer_id")
 
 
 def stream_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and revenue per month of the order date, kept current as export rows arrive."""
-    work = new_work_dir(spark, "stream-months")
-    tables = S.CleaningStreamTables(f"{work}/tables")
-    output = f"{work}/monthly_revenue"
-    S.clean_stream(_stream(spark, tables_dir), tables, f"{work}/checkpoint", summaries={output: S.monthly_revenue})
-    return spark.read.parquet(output).select(F.col("year"), F.col("month"), "orders", "revenue")
+    return _revenue(spark, tables_dir, "year", "month")
 
 
 def stream_load_star(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,7 +98,8 @@ class CleaningStreamTables:
 
     seen: a digest of every distinct usable row so far, for deduplication across batches.
     clean: clean lines. quarantine: rows held back, with a reason.
-    orders: per touched order, its screened order-level values (when orders are tracked).
+    changes: what each batch adds to or takes back from the orders and revenue of a customer and
+    month (when orders are tracked).
     """
 
     folder: str
@@ -116,8 +117,8 @@ class CleaningStreamTables:
         return f"{self.folder}/quarantine"
 
     @property
-    def orders(self) -> str:
-        return f"{self.folder}/orders"
+    def changes(self) -> str:
+        return f"{self.folder}/order_changes"
 
     def committed(self, spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
         """Rows of earlier micro-batches; a replayed batch never sees its own earlier output."""
@@ -167,66 +168,43 @@ def clean_batch(batch: DataFrame, batch_id: int, tables: CleaningStreamTables,
 
 
 def clean_stream(stream: DataFrame, tables: CleaningStreamTables, checkpoint: str,
-                 config: CleaningConfig = CleaningConfig(), summaries: dict | None = None) -> None:
+                 config: CleaningConfig = CleaningConfig(), track_orders: bool = False) -> None:
     """Clean arriving exports batch by batch.
 
-    With `summaries` ({output folder: function of the current orders}), every batch also
-    re-screens the orders it touches (see refresh_orders) and rewrites each summary table
-    from the current order versions, so the summaries stay up to date as rows arrive.
+    With track_orders, every batch also stores what it changes in the accepted orders (see
+    store_order_changes), so revenue is up to date whenever it is read.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         lines = clean_batch(batch, batch_id, tables, config)
-        if summaries:
-            refresh_orders(lines, batch_id, tables)
-            orders = current_orders(batch.sparkSession, tables)
-            for output, summarize in summaries.items():
-                summarize(orders).write.mode("overwrite").parquet(output)
+        if track_orders:
+            store_order_changes(lines, batch_id, tables)
 
     run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
 
 
-def refresh_orders(batch_lines: DataFrame, batch_id: int, tables: CleaningStreamTables) -> None:
-    """Re-screen the orders that received lines in this batch, from all of their lines so far.
+def store_order_changes(batch_lines: DataFrame, batch_id: int, tables: CleaningStreamTables) -> None:
+    """Store how the orders that received lines in this batch change the sums of their customer and month.
 
-    An order's values are the first non-null values over all its clean lines, so a late
-    row can complete an order; the new versions are written under this batch's id and the
-    latest version of each order is the current one.
+    An order's values are the first non-null values over all its clean lines, so a late row can
+    complete an order or change its total. Each touched order is therefore screened twice, with and
+    without the batch's lines: the former counts, the latter is taken back.
     """
-    spark = batch_lines.sparkSession
     touched = batch_lines.select("order_id").distinct()
-    all_lines = tables.committed(spark, tables.clean, before=batch_id + 1)
-    lines = all_lines.drop(BATCH).join(touched, "order_id", "left_semi")
-    screen = L.screen_orders(lines)
-    versions = screen.orders.select(
-        "order_id", "customer_id", F.year("date").cast("int").alias("year"), F.month("date").cast("int").alias("month"),
-        F.col("order_total"), F.col("reason").isNull().alias("accepted"))
-    _write_batch(versions, tables.orders, batch_id)
-
-
-def current_orders(spark: SparkSession, tables: CleaningStreamTables) -> DataFrame:
-    """The latest screened version of every order seen so far."""
-    versions = spark.read.parquet(tables.orders)
-    latest = versions.groupBy("order_id").agg(F.max(BATCH).alias(BATCH))
-    return versions.join(latest, ["order_id", BATCH]).drop(BATCH)
-
-
-def customer_revenue(orders: DataFrame) -> DataFrame:
-    """Orders and exact revenue per customer over the accepted orders."""
-    accepted = orders.where(F.col("accepted"))
-    return accepted.groupBy("customer_id").agg(
-        F.count(F.lit(1)).cast("long").alias("orders"),
-        F.sum(to_money(F.col("order_total"))).cast(REVENUE).alias("revenue"),
-    )
-
-
-def monthly_revenue(orders: DataFrame) -> DataFrame:
-    """Orders and exact revenue per (year, month) of the order date over the accepted orders."""
-    accepted = orders.where(F.col("accepted"))
-    return accepted.groupBy("year", "month").agg(
-        F.count(F.lit(1)).cast("long").alias("orders"),
-        F.sum(to_money(F.col("order_total"))).cast(REVENUE).alias("revenue"),
-    )
+    lines = tables.committed(batch_lines.sparkSession, tables.clean, before=batch_id + 1).join(touched, "order_id", "left_semi")
+    versions = lines.withColumn("_sign", F.explode(
+        F.when(F.col(BATCH) < batch_id, F.array(F.lit(1), F.lit(-1))).otherwise(F.array(F.lit(1))))).drop(BATCH)
+    orders = L.screen_orders(versions, keys=("order_id", "_sign")).orders.where(F.col("reason").isNull())
+    money = to_money(F.col("order_total"))
+    changes = orders.groupBy("customer_id", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.sum("_sign").alias("orders"), F.sum(F.when(F.col("_sign") > 0, money).otherwise(-money)).cast(REVENUE).alias("revenue"))
+    _write_batch(changes.where("orders != 0 or revenue != 0"), tables.changes, batch_id)
+
+
+def revenue_so_far(spark: SparkSession, tables: CleaningStreamTables, *keys: str) -> DataFrame:
+    """Orders and exact revenue of all batches per customer_id, or per year and month, as keys say."""
+    return spark.read.parquet(tables.changes).groupBy(*keys).agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").cast(REVENUE).alias("revenue")).where("orders > 0")
 
 
 def _load_days(rows: DataFrame, star_folder: str, config: CleaningConfig) -> None:

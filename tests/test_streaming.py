@@ -55,12 +55,11 @@ def test_streamed_cleaning_and_revenue_match_batch_after_restart(spark, landing)
     folder, paths = staged(spark, landing, 2)
     work = tempfile.mkdtemp(prefix="ordermill-stream-")
     tables = S.CleaningStreamTables(f"{work}/tables")
-    summaries = {f"{work}/customers": S.customer_revenue, f"{work}/months": S.monthly_revenue}
     S.clean_stream(S.read_export_stream(spark, folder, max_files_per_trigger=1), tables, f"{work}/ck",
-                   summaries=summaries)
+                   track_orders=True)
     arrive_rest(folder, paths, 2)
     S.clean_stream(S.read_export_stream(spark, folder, max_files_per_trigger=1), tables, f"{work}/ck",
-                   summaries=summaries)
+                   track_orders=True)
     assert spark.read.parquet(tables.clean).select(F.col("batch_id")).distinct().count() == 4
 
     cols = ["export_line", "line_pos", "order_id", "product_name", "quantity", "nearest_warehouse"]
@@ -73,16 +72,31 @@ def test_streamed_cleaning_and_revenue_match_batch_after_restart(spark, landing)
     expected = screen.accepted_orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("long").alias("orders"),
         F.sum(L.to_money(F.col("order_total"))).cast(REVENUE).alias("revenue"))
-    got = spark.read.parquet(f"{work}/customers")
+    got = S.revenue_so_far(spark, tables, "customer_id")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
     expected = screen.accepted_orders.groupBy(F.year("date").alias("year"), F.month("date").alias("month")).agg(
         F.count(F.lit(1)).cast("long").alias("orders"),
         F.sum(L.to_money(F.col("order_total"))).cast(REVENUE).alias("revenue"))
-    got = spark.read.parquet(f"{work}/months")
+    got = S.revenue_so_far(spark, tables, "year", "month")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_late_rows_take_back_what_an_order_counted_for(spark):
+    """An order's earlier line arrives later and moves it to another month, customer and total."""
+    from tests.builders import export_rows
+
+    row = {"order_id": "O1", "warehouse": "north", "cart": "[('mug', 1)]", "discount": 0.0, "delivery": 0.0}
+    late = row | {"export_line": 1, "customer_id": "C2", "date": "2023-02-05", "price": 7.0, "total": 7.0}
+    first = row | {"export_line": 5, "customer_id": "C1", "date": "2023-01-05", "price": 10.0, "total": 10.0}
+    tables = S.CleaningStreamTables(tempfile.mkdtemp(prefix="ordermill-changes-"))
+    for batch_id, (rows, expected) in enumerate([([first], ("C1", 1, 10)), ([late, first | {"export_line": 9}], ("C2", 1, 7))]):
+        for _ in range(2):  # a replayed batch changes nothing
+            S.store_order_changes(S.clean_batch(export_rows(spark, rows), batch_id, tables), batch_id, tables)
+        assert [tuple(r) for r in S.revenue_so_far(spark, tables, "customer_id").collect()] == [expected]
+    assert [tuple(r) for r in S.revenue_so_far(spark, tables, "year", "month").collect()] == [(2023, 2, 1, 7)]
+
+
 def test_streamed_validation_matches_batch(spark, landing):
     folder, paths = staged(spark, landing, 1)
     work = tempfile.mkdtemp(prefix="ordermill-validate-")
