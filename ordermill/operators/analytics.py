@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import percent_change
 from ordermill.operators.reports import product_revenue_by_warehouse
-from ordermill.operators.sequencing import count_strictly_before, previous_in_group
+from ordermill.operators.sequencing import prefix_sum
 from ordermill.schemas import REVENUE
 from ordermill.sources.star import Star
 
@@ -130,7 +130,8 @@ def rfm_segments(star: Star, as_of: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
     """Recency, frequency and monetary scores from 1 to 5 for every customer with orders.
 
     A score is 1 + floor(5 x share of customers strictly worse on that measure); equal
-    values get equal scores. The shares come from distributed ranks.
+    values get equal scores. One distributed pass over the distinct values of all measures
+    finds the least value of each score, so the customers themselves are never sorted.
     """
     totals = customer_totals(star).select(
         "customer_id",
@@ -138,18 +139,21 @@ def rfm_segments(star: Star, as_of: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
         F.col("orders").alias("frequency"),
         F.col("revenue").alias("monetary"),
     ).checkpoint(eager=True)
-    n = totals.count()
-    scored = count_strictly_before(totals, "frequency", "_f_below")
-    scored = count_strictly_before(scored, "monetary", "_m_below")
-    scored = count_strictly_before(scored, "recency_days", "_r_above", descending=True)
+    n = max(totals.count(), 1)
+    measures = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
+    values = totals.select(F.inline(F.array(*(
+        F.struct(F.lit(name).alias("measure"), value.cast(REVENUE).alias("value")) for name, value in measures.items()))))
+    counted = values.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("_w"))
+    ranked = prefix_sum(counted, ["measure", "value"], "_w", "_before")
+    # Every measure has n values, so the remainder counts the smaller ones of the same measure.
+    scores = ranked.groupBy("measure", (1 + F.floor(5 * (F.col("_before") % n) / n)).cast("int").alias("score")).agg(
+        F.min("value").alias("least")).orderBy(F.col("score").desc()).collect()  # five rows for each measure at most
 
-    def score(col: str):
-        return (F.lit(1) + F.floor(F.lit(5) * F.col(col) / F.lit(max(n, 1)))).cast("int")
+    def score(name: str):
+        steps = [F.when(measures[name] >= F.lit(row["least"]), F.lit(row["score"])) for row in scores if row["measure"] == name]
+        return F.coalesce(*steps, F.lit(1)).alias(name)
 
-    return scored.select(
-        "customer_id", "recency_days", "frequency", "monetary",
-        score("_r_above").alias("r_score"), score("_f_below").alias("f_score"), score("_m_below").alias("m_score"),
-    )
+    return totals.select("customer_id", "recency_days", "frequency", "monetary", *map(score, measures))
 
 
 def product_pair_cooccurrence(star: Star) -> DataFrame:
@@ -158,11 +162,14 @@ def product_pair_cooccurrence(star: Star) -> DataFrame:
     Lines collapse to distinct (order, product) first, so repeated and double-loaded lines
     count once and an order holds at most one entry per product of the product dimension.
     Pairs are then formed from each order's sorted product list, which bounds the pairs of
-    one order by the size of the product dimension, not by its number of lines.
+    one order by the size of the product dimension, not by its number of lines. Names are
+    added to the counted pairs; until then a name is the smallest key that has it.
     """
     distinct_lines = star.fact_order_items.select("order_key", "product_key").distinct()
-    named = distinct_lines.join(star.dim_product.select("product_key", "product_name"), "product_key")
-    baskets = named.groupBy("order_key").agg(F.array_sort(F.collect_set("product_name")).alias("_products"))
+    names = star.dim_product.groupBy("product_name").agg(F.min("product_key").alias("_key"))
+    keys = star.dim_product.join(names, "product_name").select("product_key", "_key")
+    baskets = distinct_lines.join(keys, "product_key").groupBy("order_key").agg(
+        F.array_sort(F.collect_set("_key")).alias("_products"))
     pairs = baskets.select(
         F.explode(
             F.flatten(
@@ -178,7 +185,10 @@ def product_pair_cooccurrence(star: Star) -> DataFrame:
         F.count(F.lit(1)).alias("orders")
     )
     total = distinct_lines.select("order_key").distinct().count()
-    return counts.select("product_a", "product_b", F.col("orders").cast("long"),
+    for side in ("product_a", "product_b"):
+        counts = counts.join(names.select(F.col("_key").alias(side), F.col("product_name").alias(f"_{side}")), side)
+    pair = [f("_product_a", "_product_b").alias(name) for f, name in ((F.least, "product_a"), (F.greatest, "product_b"))]
+    return counts.select(*pair, F.col("orders").cast("long"),
                          (F.col("orders") / F.lit(max(total, 1))).cast("double").alias("support"))
 
 
@@ -224,12 +234,16 @@ def orders_without_items(star: Star) -> DataFrame:
 def repeat_purchase_intervals(star: Star) -> DataFrame:
     """Days since the same customer's previous order, over the whole history.
 
-    Each customer's orders are ordered by (full_date, order_key); the lag is computed over
-    range partitions, so a customer with a large share of the orders spans many tasks.
+    Each customer's orders are ordered by (full_date, order_key). Only the first order of a day
+    looks back to another day, so the lag runs over days: a customer with a large share of the
+    orders has few of them, and the orders spread over as many tasks.
     """
     orders = _orders_with_dates(star).join(star.dim_customer.select("customer_key", "customer_id"), "customer_key")
     base = orders.select("order_id", "customer_id", "full_date", "order_key")
-    lagged = previous_in_group(base, "customer_id", ["full_date", "order_key"], "full_date", "prev_order_date")
+    days = base.groupBy("customer_id", "full_date").agg(F.min("order_key").alias("_first")).withColumn(
+        "_before", F.lag("full_date").over(Window.partitionBy("customer_id").orderBy("full_date")))
+    previous = F.when(F.col("order_key") == F.col("_first"), F.col("_before")).otherwise(F.col("full_date"))
+    lagged = base.join(days, ["customer_id", "full_date"]).withColumn("prev_order_date", previous)
     return lagged.select("order_id", "customer_id", "full_date", "prev_order_date",
                          F.datediff("full_date", "prev_order_date").cast("int").alias("days_since_previous"))
 

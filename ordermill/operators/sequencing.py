@@ -86,14 +86,6 @@ def global_rank(df: DataFrame, value: str, rank_col: str, descending: bool = Tru
     return joined.drop("_rank_value")
 
 
-def count_strictly_before(df: DataFrame, value: str, out_col: str, descending: bool = False,
-                          num_partitions: int | None = None) -> DataFrame:
-    """Add out_col = number of rows whose value comes strictly before this row's value
-    (strictly smaller when ascending, strictly greater when descending)."""
-    ranked = global_rank(df, value, "_rank", descending, num_partitions)
-    return ranked.withColumn(out_col, (F.col("_rank") - 1).cast("long")).drop("_rank")
-
-
 def previous_in_group(df: DataFrame, group: str, order: list[str], value: str, out_col: str,
                       num_partitions: int | None = None) -> DataFrame:
     """Add out_col = `value` of the row before this one within its group, in `order`; null
