@@ -20,6 +20,7 @@ from ordermill.functions.dates import date_parts
 from ordermill.functions.numbers import money_out_of_range, round_half_away_int, to_money
 from ordermill.operators.sequencing import number_rows
 from ordermill.schemas import EXPORT_LINE, ORDER_COLUMNS
+from ordermill.session import new_work_dir
 from ordermill.sources.star import Star, conform_to_schema
 
 ORDER_VALUE_COLUMNS = tuple(c for c in ORDER_COLUMNS if c != "order_id")
@@ -248,10 +249,22 @@ def resolve_order_keys(orders: DataFrame, dim_customer: DataFrame, dim_warehouse
     return out
 
 
+def stored_for_batch(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key the batch has.
+
+    The batch's keys are written first, so Spark knows their size: where they are few enough, it
+    sends them to the stored rows and leaves those in place, however many there are.
+    """
+    path = new_work_dir(batch.sparkSession, "batch-keys")
+    batch.select(key).distinct().write.parquet(path)
+    return stored.join(batch.sparkSession.read.parquet(path), key, "left_semi")
+
+
 def new_order_facts(accepted_orders: DataFrame, star: Star, order: list[Column] | None = None) -> DataFrame:
     """fact_orders rows for accepted orders not stored yet, keyed in ascending order_id
     (or in the given order)."""
-    fresh = accepted_orders.join(star.fact_orders.select("order_id"), "order_id", "left_anti")
+    known = stored_for_batch(star.fact_orders.select("order_id"), accepted_orders, "order_id")
+    fresh = accepted_orders.join(known, "order_id", "left_anti")
     keyed = key_after_stored(fresh, star.fact_orders, order or [F.col("order_id")], "order_key")
     resolved = resolve_order_keys(keyed, star.dim_customer, star.dim_warehouse, star.dim_date)
     return resolved.select(
@@ -285,9 +298,11 @@ def new_item_facts(accepted_lines: DataFrame, star: Star, mode: str = SKIP_LOADE
 
     Numbering stores the rows, so the result no longer depends on the stored tables.
     """
-    resolved = resolve_item_keys(accepted_lines, star.fact_orders, star.dim_product)
+    orders = stored_for_batch(star.fact_orders.select("order_id", "order_key"), accepted_lines, "order_id")
+    resolved = resolve_item_keys(accepted_lines, orders, star.dim_product)
     if mode == SKIP_LOADED:
-        resolved = resolved.join(star.fact_order_items.select("order_key").distinct(), "order_key", "left_anti")
+        loaded = stored_for_batch(star.fact_order_items.select("order_key"), orders, "order_key").distinct()
+        resolved = resolved.join(loaded, "order_key", "left_anti")
     elif mode != APPEND:
         raise ValueError(f"unknown item load mode: {mode}")
     columns = ["order_key", "product_key", "quantity", "order_price", EXPORT_LINE, "line_pos", "order_id"]

@@ -86,3 +86,13 @@ def test_orders_breaking_column_limits_are_rejected_with_their_lines(spark):
     reasons = {r.order_id: r.reason for r in screen.rejected_orders.collect()}
     assert reasons == {"X" * 21: "too_long", "A2": "out_of_range", "A3": "null_value"}
     assert [r.order_id for r in screen.accepted_lines.collect()] == ["A4"]
+
+
+def test_stored_orders_stay_in_place_for_look_ups(spark, sf001):
+    from tests.test_plans import plan_text
+
+    orders = read_star(spark, sf001).fact_orders.select("order_id", "order_key")
+    batch = orders.limit(50).union(spark.createDataFrame([("SO-new", 0)], orders.schema)).checkpoint()
+    found = L.stored_for_batch(orders, batch.union(batch), "order_id")
+    assert "Exchange hashpartitioning" not in plan_text(found)
+    assert sorted(found.collect()) == sorted(batch.where("order_key > 0").collect())
