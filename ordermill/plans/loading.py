@@ -14,6 +14,7 @@ from ordermill.operators.reports import customer_revenue_rank, month_over_month_
 from ordermill.plans.cleaning import run_cleaning
 from ordermill.plans.common import exports, stored_star
 from ordermill.plans.star_load import LoadPlan, load_star, loaded_orders, plan_load, star_fingerprint
+from ordermill.operators.positions import position_history
 from ordermill.operators.sequencing import number_rows
 from ordermill.schemas import EXPORT_LINE
 from ordermill.session import new_work_dir
@@ -201,3 +202,9 @@ def run_revenue_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return write_revenue_reports(stored_star(spark, tables_dir), new_work_dir(spark, "revenue-reports"))
 
+
+def customer_position_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every position a customer has had with the days it was valid, written as a table."""
+    folder = new_work_dir(spark, "customer-positions")
+    position_history(exports(spark, tables_dir), stored_star(spark, tables_dir).dim_customer).write.parquet(folder)
+    return spark.read.parquet(folder)
