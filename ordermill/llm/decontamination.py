@@ -2,8 +2,10 @@
 
 Passages are vectors of inverse word frequencies. A randomised singular value decomposition of all
 passages, those of the corpus and of the benchmark, gives the latent space in which windows of each
-document are compared with the benchmark by cosine. A candidate counts if its words follow the
-benchmark item's in order (the longest common subsequence), or largely do and give its answer too.
+document are compared with the benchmark by cosine. Items that are made of frequent words alone have
+no place in that space; they become candidates where a few of their words follow each other. A
+candidate counts if its words follow the benchmark item's in order (the longest common subsequence),
+or largely do and give its answer too.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, StructField, StructType
 
-from ordermill.llm.rolling import StretchHasher, word_hashes
+from ordermill.llm.rolling import BASE, StretchHasher, word_hashes
 from ordermill.llm.texts import bounded, id_type, read_documents
 
 #: All bytes but letters, digits and those of non-ASCII characters part words.
@@ -31,6 +33,8 @@ TOO_FREQUENT = 1 / 1000
 CONTAINED = 0.5
 #: Rows of the sketch that stands for all passages of the corpus.
 SKETCH = 64
+#: Items of frequent words are sought by so many words in a row. Shorter ones are no more than a turn of phrase.
+STRETCH = 4
 
 
 class Vocabulary:
@@ -66,6 +70,14 @@ def block_places(texts: pa.Array, vocabulary: Vocabulary, hasher: StretchHasher)
     return words, vocabulary.places(words), block, first, np.repeat(np.arange(len(texts)), blocks)
 
 
+def stretches(words: np.ndarray) -> np.ndarray:
+    """A hash of each STRETCH words in a row, by the place of the first."""
+    hashes = np.zeros(max(0, len(words) - STRETCH + 1), np.uint64)
+    for i in range(STRETCH):
+        hashes = hashes * np.uint64(BASE) + words[i: i + len(hashes)]
+    return hashes
+
+
 def common_subsequence(a: list[int], b: list[int]) -> int:
     """Length of the longest common subsequence; bits of one number stand for the places in a."""
     places: dict[int, int] = {}
@@ -101,8 +113,8 @@ def leak_columns(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
 
     share is the part of the item's words that the document has in order. From `verbatim` on it
     is enough; from `paraphrase` on the answer must be there too: answer_col, or else the item's last
-    sentence, or the end of its only one. Null and empty texts and items, and items of frequent words alone, match nothing.
-    Repeated items each match. The benchmark is read to the driver and taken in blocks of
+    sentence, or the end of its only one. Null and empty texts and items match nothing, nor do items of frequent words
+    alone that have fewer than STRETCH + 1 of them; longer ones are found with cosine 0. Repeated items each match. The benchmark is read to the driver and taken in blocks of
     items_at_once; for each block one pass over docs finds the latent space, and a second searches.
     """
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
@@ -176,16 +188,24 @@ def searcher(texts: DataFrame, items: list, kind: StructType, least_cosine: floa
     rows, item_of = rows[told], item_of[told]
     norms = np.linalg.norm(rows, axis=1)
     rows /= norms[:, None]
-    if not len(rows):
+
+    of_stretch: dict[int, list[int]] = {}  # the items of frequent words alone that hold a stretch
+    for item in np.setdiff1d(np.arange(len(items)), item_of):
+        if len(item_words[item]) > STRETCH:
+            for stretch in np.unique(stretches(words[first[item]: first[item + 1]])).tolist():
+                of_stretch.setdefault(stretch, []).append(int(item))
+    sought_stretches = np.array(sorted(of_stretch), np.uint64)
+    if not len(rows) and not of_stretch:
         return None
 
     # The benchmark weighs ten times the corpus, so that an item which the corpus holds once isn't lost.
     corpus = sums[:-1, :size] * weight
     corpus /= max(1e-9, np.linalg.norm(corpus, 2))
-    directions = np.linalg.svd(np.concatenate([10 * rows / np.linalg.norm(rows, 2), corpus]), full_matrices=False)[2]
+    known = 10 * rows / np.linalg.norm(rows, 2) if len(rows) else rows
+    directions = np.linalg.svd(np.concatenate([known, corpus]), full_matrices=False)[2]
     directions = directions[: len(rows) + SKETCH // 2]
     latent = (rows @ directions.T) @ directions  # each passage as the latent space sees it
-    latent[np.abs(latent) < 0.05 * np.abs(latent).max(axis=1, keepdims=True)] = 0
+    latent[np.abs(latent) < 0.05 * np.abs(latent).max(axis=1, keepdims=True, initial=0)] = 0
     word, passage_of = np.nonzero(latent.T)
     strength = latent.T[word, passage_of] * weight[word]
     begins = np.searchsorted(word, np.arange(size + 2))  # of each word's passages; a word not in the vocabulary has none
@@ -197,6 +217,12 @@ def searcher(texts: DataFrame, items: list, kind: StructType, least_cosine: floa
         return np.bincount(np.repeat(block, each) * len(rows) + passage_of[entry], strength[entry],
                            blocks * len(rows)).reshape(blocks, len(rows))
 
+    def repeated_stretches(words: np.ndarray, block: np.ndarray) -> set[tuple[int, int]]:
+        """Blocks and the items of frequent words of which they hold a stretch."""
+        hashes = stretches(words) if of_stretch else words[:0]
+        return {(int(block[place]), item) for place in np.flatnonzero(np.isin(hashes, sought_stretches))
+                for item in of_stretch[int(hashes[place])]}
+
     def matches(batch: pa.RecordBatch, hasher: StretchHasher) -> list[list[dict]]:
         words, place, block, first, text = block_places(batch.column(1), vocabulary, hasher)
         found: list[dict[int, dict]] = [{} for _ in range(batch.num_rows)]
@@ -208,21 +234,24 @@ def searcher(texts: DataFrame, items: list, kind: StructType, least_cosine: floa
         cosine = likeness / np.sqrt(np.maximum(energy, 1e-9))[:, None]
         begin = np.searchsorted(text, np.arange(batch.num_rows))  # each text's first block
         # In a window that is much longer than a passage the cosine is small even if all of it is there.
-        for at, passage in zip(*np.nonzero((cosine >= least_cosine) | (likeness >= CONTAINED * norms))):
-            row, item = int(text[at]), int(item_of[passage])
+        at, passage = np.nonzero((cosine >= least_cosine) | (likeness >= CONTAINED * norms))
+        candidates = [*zip(at.tolist(), item_of[passage].tolist(), cosine[at, passage].tolist()),
+                      *((at, item, 0.0) for at, item in sorted(repeated_stretches(words, block)))]
+        for at, item, likely in candidates:
+            row = int(text[at])
             sought, answer = item_words[item], answer_words[item]
             middle = first[row] + (at - begin[row]) * BLOCK
             near = words[max(first[row], middle - len(sought)): min(first[row + 1], middle + 2 * BLOCK + len(sought))].tolist()
             share = common_subsequence(sought, near) / len(sought)
-            if share >= paraphrase and cosine[at, passage] < least_cosine:
+            if share >= paraphrase and likely < least_cosine:
                 near = closest(sought, near)
                 share = common_subsequence(sought, near) / len(sought)
             known = found[row].get(item, {"share": 0.0, "cosine": 0.0})
-            if share < paraphrase or (share, cosine[at, passage]) <= (known["share"], known["cosine"]):
+            if share < paraphrase or (share, likely) <= (known["share"], known["cosine"]):
                 continue
             answered = common_subsequence(answer, near) >= verbatim * len(answer)
             if share >= verbatim or answered:
-                found[row][item] = {"item": items[item][0], "cosine": float(cosine[at, passage]), "share": share, "answered": answered}
+                found[row][item] = {"item": items[item][0], "cosine": likely, "share": share, "answered": answered}
         return [list(of_text.values()) for of_text in found]
 
     @F.arrow_udf(ArrayType(kind))

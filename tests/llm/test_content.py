@@ -139,6 +139,35 @@ def test_items_of_one_sentence_are_found_reworded(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(documents(spark, texts), benchmark).collect()} == {(30, 0), (31, 1)}
 
 
+def test_items_of_frequent_words_are_found(spark):
+    rng = random.Random(16)
+    frequent = [sentence(rng, 1).lower().strip(".") for _ in range(100)]
+    own = [" ".join(rng.choices(frequent, k=300)) for _ in range(30)]
+    items = [" ".join(rng.choices(frequent, k=k)) for k in (10, 25, 5, 4)]
+    texts = own + [f"{own[i]} {item} {own[i + 4]}" for i, item in enumerate(items[:3])] + [items[0], items[0][:-1]]
+    benchmark = spark.createDataFrame([*enumerate(items), (9, "unheard of elsewhere")], "item_id long, text string")
+    for sought in (benchmark, benchmark.where("item_id < 4")):  # with and without an item of rare words
+        found = {(r.doc_id, r.item_id) for r in find_leaks(with_odd_rows(spark, documents(spark, texts)), sought).collect()}
+        assert found == {(30, 0), (31, 1), (32, 2), (33, 0), (34, 0)}
+
+
+def test_most_reworded_items_are_found(spark):
+    rng = random.Random(17)
+    common = [sentence(rng, 1).lower().strip(".") for _ in range(300)]
+    own = [" ".join(w for _ in range(60) for w in (*rng.choices(common, k=3), sentence(rng, 1))) for _ in range(120)]
+    items = [" ".join(rng.choices(common, k=14)) + f" {sentence(rng, 6)} {sentence(rng, 5)}" for _ in range(60)]
+    texts = list(own)
+    for i, item in enumerate(items):
+        words = item.split()
+        for place in rng.sample(range(20), 7):  # in the question, not in the answer
+            words[place] = rng.choice(common)
+        texts.append(f"{own[i]} {' '.join(words)} {own[i + 60]}")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(documents(spark, texts), benchmark).collect()}
+    planted = {(120 + i, i) for i in range(60)}
+    assert found <= planted and len(found) >= 0.9 * len(planted)
+
+
 def test_common_subsequence():
     assert common_subsequence([1, 2, 3, 4, 2], [2, 9, 3, 2]) == 3 and common_subsequence([1], []) == 0
 
