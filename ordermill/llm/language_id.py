@@ -122,11 +122,12 @@ def train(texts: list[str], labels: np.ndarray, classes: int, idf: np.ndarray, e
 
 
 def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                  max_training_docs: int = 8000) -> LanguageModel | None:
+                  max_training_docs: int = 8000, least_of_each: int = 100) -> LanguageModel | None:
     """Learn from the rows of docs that name a language; None if there are none.
 
     Document frequencies count every such row. The classifier learns from about max_training_docs
-    of them, chosen by a hash of id and text, in one task.
+    of them, chosen by a hash of id and text, in one task; of a rare language it takes more than its
+    part, about least_of_each rows or all that there are.
     """
     labelled = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).alias("text"),
                            F.col(f"`{lang_col}`").cast("string").alias("lang")).where("lang is not null")
@@ -134,8 +135,10 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     if not total:
         return None
     idf = np.log((1 + total) / (1 + frequencies))
-    parts = 1 << 20
-    chosen = labelled.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) < int(parts * min(1.0, max_training_docs / total)) + 1)
+    parts = 1 << 40
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))  # as few as the model has classes
+    part = F.greatest(F.lit(max_training_docs / total), least_of_each / F.col("rows"))
+    chosen = labelled.join(F.broadcast(counts), "lang").where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) < parts * part)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, names = [], []

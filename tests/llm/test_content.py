@@ -185,6 +185,16 @@ def test_languages_of_held_out_texts(spark):
     assert fit_languages(empty(spark)) is None
 
 
+def test_rare_languages_are_learned(spark):
+    rng = random.Random(18)
+    letters = {"aa": "abcdeé ", "bb": "xyzuvw ", "cc": "αβγδε "}
+    langs = ["aa"] * 600 + ["bb"] * 600 + ["cc"] * 12
+    docs = documents(spark, ["".join(rng.choices(letters[lang], k=80)) for lang in langs], langs)
+    model = fit_languages(docs, max_training_docs=40, least_of_each=10)
+    found = docs.select("lang", language_of(F.col("text"), model)["lang_pred"].alias("found")).where("lang = 'cc'").collect()
+    assert [r.found for r in found] == ["cc"] * 12
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(9)
     good = [" ".join(sentence(rng, 12) for _ in range(6)) for _ in range(150)]
