@@ -14,10 +14,12 @@ from ordermill.functions.numbers import expected_total, total_deviation
 from ordermill.functions.text import apply_aliases, null_if_token, title_case
 from ordermill.operators import cleaning as C
 from ordermill.operators import profiling as P
+from ordermill.operators.recovery import recovered_orders, with_recovered_amounts
 from ordermill.operators.validation import export_problems
+from ordermill.operators.warehouses import located_orders, misassigned_orders, warehouse_positions
 from ordermill.plans.common import exports, raw_exports
 from ordermill.schemas import CLEAN_LINE_TYPES, EXPORT_LINE
-from ordermill.session import new_work_dir, run_concurrently
+from ordermill.session import new_work_dir, run_concurrently, save_table
 from ordermill.sources.csv_lines import read_lines_csv, write_lines_csv
 
 
@@ -205,6 +207,20 @@ def approx_distinct_customers_monthly(spark: SparkSession, tables_dir: str) -> D
     return approx(C.clean_orders(exports(spark, tables_dir)))
 
 
+def recover_dropped_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows dropped for a missing or wrong amount, with that amount restored; also written as export rows, ready for cleaning."""
+    recovered = save_table(recovered_orders(exports(spark, tables_dir)), "recovered-amounts")
+    with_recovered_amounts(raw_exports(spark, tables_dir), recovered).write.parquet(new_work_dir(spark, "recovered-exports"))
+    return recovered
+
+
+def check_nearest_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export rows whose stated nearest warehouse isn't the nearest, by positions inferred from all
+    rows; the positions are written as a table."""
+    orders = save_table(located_orders(raw_exports(spark, tables_dir)), "located-orders")
+    return misassigned_orders(orders, warehouse_positions(orders))
+
+
 # Reference SQL (DuckDB dialect) over the stored export, registered as a view under its
 # name; the tests compare each job above with the statement of the same name.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import cleaning as C
 from ordermill.operators import loading as L
+from ordermill.operators.merging import MERGED, assert_star_intact, merge_duplicate_members as merge_members
 from ordermill.operators.pricing import repeated_loads, without_repeated_loads
 from ordermill.operators.refresh import refreshed_orders, restated_orders
 from ordermill.operators.reports import customer_revenue_rank, month_over_month_revenue, running_revenue
@@ -196,6 +197,18 @@ def remove_repeated_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated
 
 
+def merge_duplicate_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the export onto (a copy of) the stored star, merge members that differ only in padding or
+    letter case, and write the tables that this changes; one row per member that changed."""
+    folder = _staged_star(spark, tables_dir, "merged-members")
+    load_star(clean_lines(spark, tables_dir), folder, rejected_path=f"{folder}-rejected")
+    star, report = merge_members(read_star(spark, folder))
+    assert_star_intact(star)
+    for name in sorted({*MERGED, *MERGED.values()}):
+        write_table(star.table(name), f"{folder}-merged", name)
+    return report
+
+
 def run_revenue_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the five revenue reports over the stored star and write each as a table."""
     from ordermill.plans.reports import write_revenue_reports

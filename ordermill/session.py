@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -60,6 +60,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/ordermill-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def save_table(frame: DataFrame, name: str) -> DataFrame:
+    """The rows of frame, computed once and read back from a new work folder."""
+    path = new_work_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def run_concurrently(actions, max_workers: int = 4) -> list:
     """Run independent Spark actions from several driver threads, so their stages can share
     the cluster instead of queueing one job behind another; re-raises the first failure."""
