@@ -19,6 +19,7 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+MAX_FILE_ROWS = 200_000
 
 # An empty field reads as this mark and so as null, while quoted empty text stays text.
 READ_OPTIONS = CSV_OPTIONS | {"emptyValue": "", "nullValue": "\x00null\x00"}
@@ -29,8 +30,9 @@ def write_lines_csv(df: DataFrame, path: str) -> None:
 
     Empty text is written quoted and null as nothing, so the two stay apart on reading;
     white space is never trimmed, and quotes and newlines inside values are escaped.
+    A file with newlines inside values is read by one task, so long output is dealt over more files.
     """
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", MAX_FILE_ROWS).csv(path)
 
 
 def read_lines_csv(spark: SparkSession, path: str, types: dict[str, DataType]) -> DataFrame:
