@@ -9,6 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+ISO_DAY = "yyyy-M-d"
+ISO_DAY_SHAPE = r"^[1-9]\d{3}-\d{1,2}-\d{1,2}\z"
+
+
 def pattern_shape(fmt: str) -> str:
     """A regular expression for the text a date-time pattern can parse.
 
@@ -43,11 +47,19 @@ def parse_mixed_dates(col: Column, formats: Iterable[str]) -> Column:
     that matches none gives null. Each pattern is tried only on text of its shape, since
     a failed parse is far more expensive than a regular-expression test. Parsing runs in
     the session zone and the result is cast to a zone-less date-time, so the wall-clock
-    value is kept as written.
+    value is kept as written. Where plain ISO days come first, they are cast, which is faster.
     """
-    parsed = [F.when(col.rlike(pattern_shape(fmt)), F.try_to_timestamp(col, F.lit(fmt))) for fmt in formats]
-    first = parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
-    return first.cast("timestamp_ntz")
+    formats = list(formats)
+
+    def parse(text: Column) -> Column:
+        parsed = [F.when(text.rlike(pattern_shape(fmt)), F.try_to_timestamp(text, F.lit(fmt))) for fmt in formats]
+        first = (parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)).cast("timestamp_ntz")
+        if formats[0] != ISO_DAY:
+            return first
+        return F.when(text.rlike(ISO_DAY_SHAPE), text.try_cast("date").cast("timestamp_ntz")).otherwise(first)
+
+    # As the one item of an array, the text is worked out once, not again for each pattern.
+    return F.get(F.transform(F.array(col), parse), F.lit(0))
 
 
 def date_status(text: Column, parsed: Column) -> Column:

@@ -11,7 +11,7 @@ DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
 
 def _finite_or_null(x: Column) -> Column:
-    return F.when(F.isnan(x) | (F.abs(x) == float("inf")), F.lit(None).cast("double")).otherwise(x)
+    return F.when(F.abs(x) < float("inf"), x.cast("double"))  # NaN is above infinity
 
 
 def expected_total(price: Column, discount_pct: Column, delivery: Column) -> Column:
@@ -32,8 +32,9 @@ def total_deviation(total: Column, expected: Column) -> Column:
 
 def coerce_quantity(text: Column) -> Column:
     """Quantity text read as a decimal number; null for any other text, never NaN."""
-    value = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-    return _finite_or_null(value)
+    value = text.try_cast("double")
+    # Up to 300 digits never overflow, so short text is converted once and not checked.
+    return F.when(text.rlike(DECIMAL_TEXT), F.when(F.octet_length(text) <= 300, value).otherwise(_finite_or_null(value)))
 
 
 def to_money(x: Column, precision: int = 10) -> Column:
@@ -46,7 +47,9 @@ def to_money(x: Column, precision: int = 10) -> Column:
 
 def money_out_of_range(x: Column, precision: int = 10) -> Column:
     """True when a present value cannot be stored as money of the given precision."""
-    return x.isNotNull() & to_money(x, precision).isNull()
+    # Only values near the limit or beyond it are worth converting.
+    fits = F.abs(x) < float(10 ** (precision - 2) - 1)
+    return F.when(fits, F.lit(False)).otherwise(x.isNotNull() & to_money(x, precision).isNull())
 
 
 def round_half_away_int(x: Column) -> Column:

@@ -54,7 +54,9 @@ def row_digest(df: DataFrame, columns: list[str]) -> list[Column]:
     types = dict(df.dtypes)
     # Adding 0 turns -0.0 into 0.0, which compares equal.
     values = [F.col(c) + F.lit(0).cast(types[c]) if types[c] in ("double", "float") else F.col(c) for c in columns]
-    nulls = F.concat(F.lit(""), *(F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns))
+    # One short expression for all columns: as one case for each, the generated code is too long to be compiled.
+    nulls = F.array_join(F.transform(F.array(*(F.col(c).isNull() for c in columns)),
+                                     lambda missing: F.when(missing, "1").otherwise("0")), "")
     return [F.xxhash64(nulls, *values).alias(DIGEST[0]), F.xxhash64(*reversed(values), nulls).alias(DIGEST[1])]
 
 
@@ -103,9 +105,14 @@ def parse_carts(df: DataFrame, only_when: Column | None = None) -> DataFrame:
     valid = cart_is_valid(F.col("shopping_cart"))
     if only_when is not None:
         valid = F.when(only_when, valid)
-    cart = F.struct(valid.alias("cart_valid"), F.when(valid, cart_entries(F.col("shopping_cart"))).alias("items"))
+    cart = F.struct(F.when(valid, cart_entries(F.col("shopping_cart"))).alias("items"))
+    # Only valid carts have entries, if none at times, so a cart is checked once.
+    checked = F.col("_cart.items").isNotNull()
+    if only_when is not None:
+        checked = F.when(only_when, checked)
     # A generated row isn't merged into later filters, so each cart is parsed once.
-    return df.select("*", F.explode(F.array(cart)).alias("_cart")).select(*df.columns, "_cart.cart_valid", "_cart.items")
+    return df.select("*", F.explode(F.array(cart)).alias("_cart")).select(
+        *df.columns, checked.alias("cart_valid"), "_cart.items")
 
 
 def explode_carts(df: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ rejected together with its lines.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from ordermill.functions.dates import date_parts
 from ordermill.functions.numbers import money_out_of_range, round_half_away_int, to_money
 from ordermill.operators.sequencing import number_rows
 from ordermill.schemas import EXPORT_LINE, ORDER_COLUMNS
-from ordermill.session import new_work_dir
+from ordermill.session import new_work_dir, save_table
 from ordermill.sources.star import Star, conform_to_schema
 
 ORDER_VALUE_COLUMNS = tuple(c for c in ORDER_COLUMNS if c != "order_id")
@@ -106,23 +107,46 @@ _VIOLATION_RANK = {"null_value": 1, "too_long": 2, "out_of_range": 3}
 
 
 def _rank_violation(c: Column) -> Column:
-    expr = F.lit(None).cast("int")
-    for name, rank in _VIOLATION_RANK.items():
-        expr = F.when(c == name, F.lit(rank)).otherwise(expr)
-    return expr
+    ranks = F.create_map(*(F.lit(x) for pair in _VIOLATION_RANK.items() for x in pair))
+    return F.try_element_at(ranks, c)  # names the violation once, where a chain of cases would repeat its checks
 
 
 def _violation_name(rank: Column) -> Column:
-    expr = F.lit(None).cast("string")
-    for name, r in _VIOLATION_RANK.items():
-        expr = F.when(rank == r, F.lit(name)).otherwise(expr)
-    return expr
+    names = F.create_map(*(F.lit(x) for name, r in _VIOLATION_RANK.items() for x in (r, name)))
+    return F.try_element_at(names, rank)
 
 
 def nan_if_null(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(float("nan"))).alias(c)
 
 
+def filled_columns(columns) -> Column:
+    """A number with one bit for each column that has a value."""
+    bits = [F.when(F.col(c).isNull(), F.lit(0)).otherwise(F.lit(1 << i)) for i, c in enumerate(columns)]
+    return reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+
+def merged_orders(lines: DataFrame, keys: tuple[str, ...], statistics: list[Column]) -> DataFrame:
+    """One row per order with its first non-null values and the given aggregates, stored in the shared folder.
+
+    The first row of most orders has every value that the order has, so rows are picked whole, which
+    takes half the time of picking values by column. Only orders whose first row lacks a value of a
+    later one are merged by column. Orders without an id, which can't be stored, stay unmerged.
+    """
+    columns = list(ORDER_VALUE_COLUMNS)
+    picked = lines.groupBy(*keys).agg(F.min_by(F.struct(*columns), row_position()).alias("_row"),
+                                      F.bit_or(filled_columns(columns)).alias("_filled"), *statistics)
+    rest = [c for c in picked.columns if c not in (*keys, "_row", "_filled")]
+    picked = picked.select(*keys, "_row.*", *rest, "_filled")
+    has_id = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    picked = save_table(picked.withColumn("_gaps", has_id & (F.col("_filled") != filled_columns(columns))).drop("_filled"),
+                        "picked-orders")
+    gaps = save_table(picked.where("_gaps").select(*keys), "orders-with-gaps")  # so that its size is known
+    merged = lines.join(gaps, list(keys), "left_semi").groupBy(*keys).agg(
+        *first_values(columns, row_position()), *statistics)
+    return picked.where("NOT _gaps").drop("_gaps").unionByName(save_table(merged, "merged-orders"))
+
+
 @dataclass
 class OrderScreen:
     """Orders of a batch with their first values, line statistics and the verdict."""
@@ -133,36 +157,29 @@ class OrderScreen:
     rejected_orders: DataFrame
 
 
-def screen_orders(lines: DataFrame, config: LoadConfig = LoadConfig(), materialize: bool = False,
+def screen_orders(lines: DataFrame, config: LoadConfig = LoadConfig(),
                   keys: tuple[str, ...] = ("order_id",)) -> OrderScreen:
     """Collapse lines to orders and decide which orders can be stored.
 
     One aggregation per order gives its first values and the worst line problem, so an
     order with very many lines is pre-aggregated before the shuffle. Accepted lines are
-    the lines of accepted orders. With `materialize`, the verdicts and the accepted lines
-    are checkpointed, so the steps of a load that read them do not redo the aggregation.
+    the lines of accepted orders: the keys of the rejected ones, usually few, are sent to the
+    lines, which stay in place and aren't stored again.
     `keys` can add grouping columns, to screen each order separately per load batch.
     """
-    position = row_position()
-    flagged = lines.withColumn("_line_rank", _rank_violation(line_violation(config)))
-    orders = flagged.groupBy(*keys).agg(
-        *first_values(ORDER_VALUE_COLUMNS, position),
-        F.min("_line_rank").alias("_line_rank"),
+    orders = merged_orders(lines, keys, [
+        F.min(_rank_violation(line_violation(config))).alias("_line_rank"),
         F.count(F.lit(1)).alias("line_count"),
         F.sum(round_half_away_int(F.col("quantity"))).cast("long").alias("quantity_sum"),
-    )
+    ])
     order_rank = _rank_violation(order_violation(config))
     reason = _violation_name(F.least(order_rank, F.col("_line_rank")))
     orders = orders.withColumn("reason", reason).drop("_line_rank")
-    if materialize:
-        orders = orders.checkpoint(eager=True)
     accepted_orders = orders.where(F.col("reason").isNull()).drop("reason")
-    accepted_ids = accepted_orders.select(*keys)
+    rejected = save_table(orders.where(F.col("reason").isNotNull()).select(*keys, "reason", "line_count"), "rejected-orders")
     # Long order-level text stays with the orders; no line needs it.
-    accepted_lines = lines.drop("latest_customer_review").join(accepted_ids, list(keys), "left_semi")
-    if materialize:
-        accepted_lines = accepted_lines.checkpoint(eager=True)
-    rejected = orders.where(F.col("reason").isNotNull()).select(*keys, "reason", "line_count")
+    accepted_lines = lines.drop("latest_customer_review").dropna(subset=list(keys)).join(
+        rejected.select(*keys), list(keys), "left_anti")
     return OrderScreen(orders=orders, accepted_lines=accepted_lines, accepted_orders=accepted_orders,
                        rejected_orders=rejected)
 

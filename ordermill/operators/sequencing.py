@@ -3,7 +3,7 @@
 A window with no partition clause sends every row to a single task. Instead, rows are
 range-partitioned on the ordering, each range is numbered on its own, and a table with
 one row per range (so its size is bounded by the partition count) supplies each range's
-offset. The ranged rows are checkpointed first, which pins the sampled range bounds and
+offset. The ranged rows are stored first, which pins the sampled range bounds and
 cuts the lineage, so numbering and offsets see the same partitions even after a retry.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.session import ensure_checkpoint_dir
+from ordermill.session import ensure_checkpoint_dir, save_table
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -36,14 +36,11 @@ def number_rows(df: DataFrame, order: list[Column | str], key_col: str, start: i
     The ordering columns must identify rows uniquely, so the numbering is deterministic.
     The ranges are numbered in parallel as described in the module docstring.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     n = _partitions(df, num_partitions)
-    ranged = (
+    ranged = save_table(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+        .withColumn("_mid", F.monotonically_increasing_id()), "numbered-rows")
     with_pid = ranged.withColumn("_pid", F.shiftright(F.col("_mid"), _ROW_BITS))
     counts = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = _offsets(counts, "_n")

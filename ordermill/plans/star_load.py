@@ -12,6 +12,7 @@ from ordermill.config import LoadConfig
 from ordermill.operators import loading as L
 from ordermill.operators.constraints import assert_no_problems, new_row_problems
 from ordermill.schemas import STAR_SCHEMAS, STAR_TABLES
+from ordermill.session import save_table
 from ordermill.sources.star import Star, conform_to_schema, read_star, table_path, write_table
 
 
@@ -58,7 +59,7 @@ def plan_load(lines: DataFrame, stored: Star, mode: str = L.SKIP_LOADED, with_it
     'skip_loaded'), or for every accepted line (mode 'append').
     """
     spark = lines.sparkSession
-    screen = L.screen_orders(lines, config, materialize=True)
+    screen = L.screen_orders(lines, config)
     accepted_lines = screen.accepted_lines
     accepted_orders = screen.accepted_orders
     new_rows = {
@@ -68,7 +69,7 @@ def plan_load(lines: DataFrame, stored: Star, mode: str = L.SKIP_LOADED, with_it
         "dim_date": L.new_dates(accepted_lines, stored.dim_date),
     }
     star = stored.replace(**{name: L.append_rows(stored.table(name), rows, name) for name, rows in new_rows.items()})
-    new_orders = L.new_order_facts(accepted_orders, star).checkpoint(eager=True)
+    new_orders = save_table(L.new_order_facts(accepted_orders, star), "new-orders")
     new_rows["fact_orders"] = new_orders
     star = star.replace(fact_orders=L.append_rows(stored.fact_orders, new_orders, "fact_orders"))
     if with_items:
@@ -103,7 +104,7 @@ def plan_daily_load(lines: DataFrame, stored: Star, day: str = "export_day",
     every day's accepted lines in line order, which is also day order.
     """
     spark = lines.sparkSession
-    screen = L.screen_orders(lines, config, materialize=True, keys=("order_id", day))
+    screen = L.screen_orders(lines, config, keys=("order_id", day))
     accepted_lines = screen.accepted_lines
     first_day = screen.accepted_orders.groupBy("order_id").agg(F.min(day).alias("_first_day"))
     firsts = screen.accepted_orders.join(first_day, "order_id").where(F.col(day) == F.col("_first_day"))
@@ -114,7 +115,7 @@ def plan_daily_load(lines: DataFrame, stored: Star, day: str = "export_day",
         "dim_date": L.new_dates(accepted_lines, stored.dim_date),
     }
     star = stored.replace(**{name: L.append_rows(stored.table(name), rows, name) for name, rows in new_rows.items()})
-    new_orders = L.new_order_facts(firsts, star, order=[F.col(day), F.col("order_id")]).checkpoint(eager=True)
+    new_orders = save_table(L.new_order_facts(firsts, star, order=[F.col(day), F.col("order_id")]), "new-orders")
     new_rows["fact_orders"] = new_orders
     star = star.replace(fact_orders=L.append_rows(stored.fact_orders, new_orders, "fact_orders"))
     first_lines = accepted_lines.join(first_day, "order_id").where(F.col(day) == F.col("_first_day"))

@@ -15,6 +15,7 @@ from ordermill.functions.numbers import to_money
 from ordermill.operators import loading as L
 from ordermill.operators.validation import export_problems
 from ordermill.schemas import EXPORT_LINE, EXPORTED_AT, REVENUE
+from ordermill.session import save_table
 from ordermill.sources.exports import normalize_exports
 
 BATCH = "batch_id"
@@ -148,18 +149,18 @@ def clean_batch(batch: DataFrame, batch_id: int, tables: CleaningStreamTables,
         F.col("date").alias("value"))
     deduped = C.deduplicated_rows(batch, config)
     content = [c for c in C.content_columns(deduped) if c != "copies"]
-    deduped = deduped.select("*", *C.row_digest(deduped, content)).checkpoint(eager=True)
-    digests = deduped.select(*C.DIGEST)
+    deduped = deduped.select("*", *C.row_digest(deduped, content))
     seen = tables.committed(spark, tables.seen, before=batch_id)
     if seen is not None:
         # The batch is the small side: history is scanned for its digests, not shuffled.
-        known = seen.select(*C.DIGEST).join(digests, list(C.DIGEST), "left_semi").distinct()
-        deduped = deduped.join(known, list(C.DIGEST), "left_anti").checkpoint(eager=True)
-    _write_batch(deduped.select(*C.DIGEST), tables.seen, batch_id)
-    deduped = deduped.drop(*C.DIGEST)
-    tagged = C.parse_carts(C.reconcile_totals(C.normalize_warehouse(deduped), config),
-                           only_when=F.col("total_check") == C.CONSISTENT)
-    stages = C.clean_stages(batch, config, tagged=tagged)
+        deduped = save_table(deduped, "batch-rows")
+        known = seen.select(*C.DIGEST).join(deduped.select(*C.DIGEST), list(C.DIGEST), "left_semi").distinct()
+        deduped = deduped.join(known, list(C.DIGEST), "left_anti")
+    # Stored with the parsed carts, which the clean lines and the quarantine both read.
+    tagged = save_table(C.parse_carts(C.reconcile_totals(C.normalize_warehouse(deduped), config),
+                                      only_when=F.col("total_check") == C.CONSISTENT), "tagged-rows")
+    _write_batch(tagged.select(*C.DIGEST), tables.seen, batch_id)
+    stages = C.clean_stages(batch, config, tagged=tagged.drop(*C.DIGEST))
     bad_carts = stages.carts.where(~F.col("cart_valid")).select(
         EXPORT_LINE, "order_id", F.lit("malformed_cart").alias("reason"), F.col("shopping_cart").alias("value"))
     _write_batch(bad_dates.unionByName(bad_carts), tables.quarantine, batch_id)
@@ -190,10 +191,11 @@ def store_order_changes(batch_lines: DataFrame, batch_id: int, tables: CleaningS
     complete an order or change its total. Each touched order is therefore screened twice, with and
     without the batch's lines: the former counts, the latter is taken back.
     """
-    touched = batch_lines.select("order_id").distinct()
-    lines = tables.committed(batch_lines.sparkSession, tables.clean, before=batch_id + 1).join(touched, "order_id", "left_semi")
-    versions = lines.withColumn("_sign", F.explode(
-        F.when(F.col(BATCH) < batch_id, F.array(F.lit(1), F.lit(-1))).otherwise(F.array(F.lit(1))))).drop(BATCH)
+    versions = batch_lines.withColumn("_sign", F.lit(1))
+    earlier = tables.committed(batch_lines.sparkSession, tables.clean, before=batch_id).drop(BATCH)
+    if not earlier.isEmpty():
+        touched = L.stored_for_batch(earlier, batch_lines, "order_id")
+        versions = versions.unionByName(touched.withColumn("_sign", F.explode(F.array(F.lit(1), F.lit(-1)))))
     orders = L.screen_orders(versions, keys=("order_id", "_sign")).orders.where(F.col("reason").isNull())
     money = to_money(F.col("order_total"))
     changes = orders.groupBy("customer_id", F.year("date").alias("year"), F.month("date").alias("month")).agg(
@@ -212,7 +214,7 @@ def _load_days(rows: DataFrame, star_folder: str, config: CleaningConfig) -> Non
     from ordermill.plans.star_load import plan_daily_load, write_load
     from ordermill.sources.star import read_star
 
-    lines = C.clean_orders(rows, config).checkpoint(eager=True)
+    lines = save_table(C.clean_orders(rows, config), "clean-lines")
     if not lines.isEmpty():
         write_load(plan_daily_load(lines, read_star(rows.sparkSession, star_folder)), star_folder)
 
@@ -240,7 +242,7 @@ def daily_star_load_stream(stream: DataFrame, star_folder: str, work: str, check
         if held is not None:
             earlier = held.where(F.col(BATCH) == batch_id - 1).drop(BATCH)
             rows = earlier.unionByName(rows)
-        rows = rows.checkpoint(eager=True)
+        rows = save_table(rows, "arrived-rows")
         last_day = rows.agg(F.max("export_day")).first()[0]
         _write_batch(rows.where(F.col("export_day") == F.lit(last_day)), pending, batch_id)
         _load_days(rows.where(F.col("export_day") < F.lit(last_day)), star_folder, config)
