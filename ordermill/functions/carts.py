@@ -17,6 +17,10 @@ QUOTED = r"""'[^'\\]*'|"[^"\\]*\""""
 NUMBER_TOKEN = r"[-+]?\d+(?:\.\d*)?"
 # One cart entry; group 1 is the quoted name, group 2 the quantity token.
 CART_ITEM = rf"[(\[]\s*({QUOTED})\s*,\s*({QUOTED}|{NUMBER_TOKEN}|None)\s*,?\s*[)\]]"
+# A whole cart. It repeats a group, which takes stack for every entry, so it is for short text only.
+_ENTRY_TEXT = CART_ITEM.replace(f"({QUOTED})", f"(?:{QUOTED})", 1).replace(f"({QUOTED}|", f"(?:{QUOTED}|", 1)
+SHORT_CART = rf"^\s*\[\s*(?:{_ENTRY_TEXT}\s*(?:,\s*{_ENTRY_TEXT}\s*)*+(?:,\s*)?)?\]\s*\z"
+SHORT_CART_BYTES = 1000
 # Stands for an entry while the text around the entries is checked.
 ENTRY = "\x01"
 
@@ -29,14 +33,16 @@ def _strip_quotes(token: Column) -> Column:
 def cart_is_valid(cart: Column) -> Column:
     """True when the text is a cart under the grammar; false for null and for any other text.
 
-    Each entry is replaced by one mark. Around the marks, white space aside, only the brackets and
-    single commas after entries may remain. No pattern repeats a group, so a cart can have any length.
+    Short text is matched as a whole. In longer text, each entry is replaced by one mark. Around the marks,
+    white space aside, only the brackets and single commas after entries may remain; no pattern repeats a
+    group there, so a cart can have any length.
     """
     rest = F.regexp_replace(F.regexp_replace(cart, CART_ITEM, ENTRY), r"\s", "")
     foreign = F.when(cart.contains(ENTRY), F.regexp_replace(cart, CART_ITEM, "").contains(ENTRY)).otherwise(False)
     valid = (rest.rlike(rf"^\[[{ENTRY},]*\]\z") & ~rest.startswith("[,") & ~rest.contains(",,")
              & ~rest.contains(ENTRY + ENTRY) & ~foreign)
-    return F.coalesce(valid, F.lit(False))
+    whole = F.when(F.octet_length(cart) <= SHORT_CART_BYTES, cart.rlike(SHORT_CART)).otherwise(valid)
+    return F.coalesce(whole, F.lit(False))
 
 
 def cart_entries(cart: Column) -> Column:
@@ -46,13 +52,14 @@ def cart_entries(cart: Column) -> Column:
     The product name loses its quotes and is title-cased; the quantity keeps its text,
     without outer quotes (``None`` stays the text ``None``).
     """
-    names = F.regexp_extract_all(cart, F.lit(CART_ITEM), 1)
+    names = F.transform(F.regexp_extract_all(cart, F.lit(CART_ITEM), 1),
+                        lambda name: name.substr(F.lit(2), F.length(name) - 2))  # a name always has quotes
     quantities = F.regexp_extract_all(cart, F.lit(CART_ITEM), 2)
     entries = F.zip_with(
         names,
         quantities,
         lambda name, qty: F.struct(
-            title_case(_strip_quotes(name)).alias("product_name"),
+            title_case(name).alias("product_name"),
             _strip_quotes(qty).alias("quantity"),
         ),
     )

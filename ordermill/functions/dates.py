@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 ISO_DAY = "yyyy-M-d"
 ISO_DAY_SHAPE = r"^[1-9]\d{3}-\d{1,2}-\d{1,2}\z"
+# The values that a one- or two-digit month or day can have.
+FIELD_VALUES = {"M": r"(?:0?[1-9]|1[0-2])", "d": r"(?:0?[1-9]|[12]\d|3[01])"}
 
 
 def pattern_shape(fmt: str) -> str:
     """A regular expression for the text a date-time pattern can parse.
 
     Runs of pattern letters become digit or letter classes (four-digit years, one- or
-    two-digit numeric fields, three-letter or full month names); quoted text and other
-    characters stand for themselves.
+    two-digit numeric fields, months and days within their range, three-letter or full month
+    names); quoted text and other characters stand for themselves.
     """
     out = []
     for match in re.finditer(r"'([^']*)'|(([a-zA-Z])\3*)|(.)", fmt):
@@ -33,6 +35,8 @@ def pattern_shape(fmt: str) -> str:
                 out.append("[A-Za-z]{3}")
             elif letter == "M" and width > 3:
                 out.append("[A-Za-z]+")
+            elif width == 1 and letter in FIELD_VALUES:
+                out.append(FIELD_VALUES[letter])
             else:
                 out.append(r"\d{1,2}" if width == 1 else r"\d{%d}" % width)
         else:
@@ -48,18 +52,14 @@ def parse_mixed_dates(col: Column, formats: Iterable[str]) -> Column:
     a failed parse is far more expensive than a regular-expression test. Parsing runs in
     the session zone and the result is cast to a zone-less date-time, so the wall-clock
     value is kept as written. Where plain ISO days come first, they are cast, which is faster.
+    The text is named once for each pattern, so pass a column rather than a long expression.
     """
     formats = list(formats)
-
-    def parse(text: Column) -> Column:
-        parsed = [F.when(text.rlike(pattern_shape(fmt)), F.try_to_timestamp(text, F.lit(fmt))) for fmt in formats]
-        first = (parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)).cast("timestamp_ntz")
-        if formats[0] != ISO_DAY:
-            return first
-        return F.when(text.rlike(ISO_DAY_SHAPE), text.try_cast("date").cast("timestamp_ntz")).otherwise(first)
-
-    # As the one item of an array, the text is worked out once, not again for each pattern.
-    return F.get(F.transform(F.array(col), parse), F.lit(0))
+    parsed = [F.when(col.rlike(pattern_shape(fmt)), F.try_to_timestamp(col, F.lit(fmt))) for fmt in formats]
+    first = (parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)).cast("timestamp_ntz")
+    if formats[0] != ISO_DAY:
+        return first
+    return F.when(col.rlike(ISO_DAY_SHAPE), col.try_cast("date").cast("timestamp_ntz")).otherwise(first)
 
 
 def date_status(text: Column, parsed: Column) -> Column:

@@ -30,8 +30,10 @@ DIGEST = ("_digest_a", "_digest_b")
 def with_order_dates(exports: DataFrame, config: CleaningConfig = CleaningConfig()) -> DataFrame:
     """Add order_date (zone-less date-time) and date_status ('ok', 'missing' or 'invalid')."""
     text = null_if_token(F.col("date"), config.null_tokens)
-    parsed = parse_mixed_dates(text, config.date_formats)
-    return exports.withColumn("order_date", parsed).withColumn("date_status", date_status(text, F.col("order_date")))
+    parsed = exports.withColumn("_text", text).withColumn("_parsed", parse_mixed_dates(F.col("_text"), config.date_formats))
+    # A generated row isn't merged into later filters, so each date is parsed once.
+    dated = parsed.select(*exports.columns, "_text", F.explode(F.array("_parsed")).alias("order_date"))
+    return dated.withColumn("date_status", date_status(F.col("_text"), F.col("order_date"))).drop("_text")
 
 
 def fill_missing_review(df: DataFrame, config: CleaningConfig = CleaningConfig()) -> DataFrame:
@@ -105,14 +107,15 @@ def parse_carts(df: DataFrame, only_when: Column | None = None) -> DataFrame:
     valid = cart_is_valid(F.col("shopping_cart"))
     if only_when is not None:
         valid = F.when(only_when, valid)
-    cart = F.struct(F.when(valid, cart_entries(F.col("shopping_cart"))).alias("items"))
+    items = F.when(valid, cart_entries(F.col("shopping_cart")))
     # Only valid carts have entries, if none at times, so a cart is checked once.
-    checked = F.col("_cart.items").isNotNull()
+    checked = F.col("items").isNotNull()
     if only_when is not None:
         checked = F.when(only_when, checked)
-    # A generated row isn't merged into later filters, so each cart is parsed once.
-    return df.select("*", F.explode(F.array(cart)).alias("_cart")).select(
-        *df.columns, checked.alias("cart_valid"), "_cart.items")
+    # A generated row isn't merged into later filters, so each cart is parsed once. It's parsed before that row
+    # is generated, where the code for it is compiled.
+    parsed = df.withColumn("_parsed", items).select(*df.columns, F.explode(F.array("_parsed")).alias("items"))
+    return parsed.select(*df.columns, checked.alias("cart_valid"), "items")
 
 
 def explode_carts(df: DataFrame) -> DataFrame:

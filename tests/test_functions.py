@@ -116,3 +116,13 @@ def test_percent_change_is_exact(spark):
 def test_seasons(spark):
     df = spark.createDataFrame([(i, m) for i, m in enumerate([2, 3, 8, 9, 12])], "i int, v int")
     assert results(df, season_of(F.col("v"))) == ["Winter", "Spring", "Summer", "Fall", "Winter"]
+
+
+def test_long_carts_follow_the_rules_of_short_ones(spark):
+    # Made-up carts; blanks between the brackets and entries change nothing but the length.
+    carts = ["[{}]", "[{}('a', 1)]", "[{}('a', 1),]", "[{}('a', 1) ('b', 2)]", "[{},('a', 1)]", "[{}('a', 1),,('b', 2)]",
+             "[{},]", "[{}['a', None], (\"b'\", '2',)]", "{}['a', 1]", "{}", "[{}\x01]", "[{}('\x01', 1)]", "[{}('a', 1)] x"]
+    expected = [True, True, True, False, False, False, False, True, False, False, False, True, False]
+    for blanks in ("", " " * 2000):
+        df = spark.createDataFrame([(i, cart.format(blanks)) for i, cart in enumerate(carts)], "i int, v string").orderBy("i")
+        assert [r[0] for r in df.select(cart_is_valid(F.col("v"))).collect()] == expected

@@ -22,3 +22,8 @@ def test_report_scans_read_only_needed_columns(spark, sf001):
     text = plan_text(R.revenue_per_customer(stored_star(spark, sf001)))
     assert "struct<customer_key:bigint,order_total:decimal(10,2)>" in text
     assert "latest_customer_review" not in text
+
+
+def test_dates_are_parsed_once_on_filtered_rows(spark, sf001):
+    usable = C.with_order_dates(exports(spark, sf001)).where("date_status = 'ok'")
+    assert usable._jdf.queryExecution().optimizedPlan().toString().count("d MMMM yyyy") == 1
