@@ -133,7 +133,7 @@ def merged_orders(lines: DataFrame, keys: tuple[str, ...], statistics: list[Colu
     takes half the time of picking values by column. Only orders whose first row lacks a value of a
     later one are merged by column. Orders without an id, which can't be stored, stay unmerged.
     """
-    columns = list(ORDER_VALUE_COLUMNS)
+    columns = [c for c in ORDER_VALUE_COLUMNS if c in lines.columns]
     picked = lines.groupBy(*keys).agg(F.min_by(F.struct(*columns), row_position()).alias("_row"),
                                       F.bit_or(filled_columns(columns)).alias("_filled"), *statistics)
     rest = [c for c in picked.columns if c not in (*keys, "_row", "_filled")]
@@ -166,6 +166,7 @@ def screen_orders(lines: DataFrame, config: LoadConfig = LoadConfig(),
     the lines of accepted orders: the keys of the rejected ones, usually few, are sent to the
     lines, which stay in place and aren't stored again.
     `keys` can add grouping columns, to screen each order separately per load batch.
+    No rule reads the review, so lines may come without it where the orders' reviews aren't needed.
     """
     orders = merged_orders(lines, keys, [
         F.min(_rank_violation(line_violation(config))).alias("_line_rank"),

@@ -3,6 +3,7 @@
 from ordermill.operators import cleaning as C
 from ordermill.operators import reports as R
 from ordermill.plans.common import exports, stored_star
+from ordermill.plans.loading import customers_to_insert
 
 
 def plan_text(df):
@@ -27,3 +28,9 @@ def test_report_scans_read_only_needed_columns(spark, sf001):
 def test_dates_are_parsed_once_on_filtered_rows(spark, sf001):
     usable = C.with_order_dates(exports(spark, sf001)).where("date_status = 'ok'")
     assert usable._jdf.queryExecution().optimizedPlan().toString().count("d MMMM yyyy") == 1
+
+
+def test_loaded_customers_leave_reviews_out(spark, sf001):
+    fresh = customers_to_insert(spark, sf001)
+    stored = [f for f in fresh.inputFiles() if "/clean-lines-" in f]
+    assert stored and "latest_customer_review" not in spark.read.parquet(*stored).columns
