@@ -189,10 +189,11 @@ def store_order_changes(batch_lines: DataFrame, batch_id: int, tables: CleaningS
 
     An order's values are the first non-null values over all its clean lines, so a late row can
     complete an order or change its total. Each touched order is therefore screened twice, with and
-    without the batch's lines: the former counts, the latter is taken back.
+    without the batch's lines: the former counts, the latter is taken back. Reviews don't matter here.
     """
+    batch_lines = batch_lines.drop("latest_customer_review")
     versions = batch_lines.withColumn("_sign", F.lit(1))
-    earlier = tables.committed(batch_lines.sparkSession, tables.clean, before=batch_id).drop(BATCH)
+    earlier = tables.committed(batch_lines.sparkSession, tables.clean, before=batch_id).drop(BATCH, "latest_customer_review")
     if not earlier.isEmpty():
         touched = L.stored_for_batch(earlier, batch_lines, "order_id")
         versions = versions.unionByName(touched.withColumn("_sign", F.explode(F.array(F.lit(1), F.lit(-1)))))
